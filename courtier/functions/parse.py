@@ -10,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from courtier.functions.text import _col, clean_text
+from courtier.functions.text import clean_text
 
 _TIME = r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?(Z|[+-][0-9]{2}:[0-9]{2})?)?"
+_ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}" + _TIME
+_SLASH = r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + _TIME
 # yyyy-MM-dd, optional time and offset.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + _TIME + "$"
+ISO_DATE = "^" + _ISO + "$"
 # M/d/yyyy (or d/M/yyyy), one or two digits each, optional time and offset.
-SLASH_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + _TIME + "$"
+SLASH_DATE = "^" + _SLASH + "$"
+ANY_DATE = "^(" + _ISO + "|" + _SLASH + ")$"
+SLASH_PREFIX = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
 # A trailing UTC offset; it is dropped and the wall-clock time kept.
 OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 # Optional sign, digits with at most one '.', optional exponent.
@@ -29,33 +33,25 @@ def parse_timestamp(c, day_first: bool = False) -> Column:
     Accepted after stripping: ``yyyy-MM-dd`` and ``M/d/yyyy`` (``d/M/yyyy``
     with ``day_first``), each optionally followed by ``HH:mm[:ss]`` after a
     space or ``T`` and an offset that is dropped.  Impossible dates are null.
-    No session time zone is involved.
+    The shape is checked by one regex; slash dates are reordered to ISO and
+    Spark's zone-free cast validates the calendar, so no session time zone
+    is involved.
     """
     s = clean_text(c)
-    iso = s.rlike(ISO_DATE)
-    slash = s.rlike(SLASH_DATE)
-    parts = F.regexp_extract_all(F.regexp_replace(s, OFFSET, ""), F.lit("[0-9]+"), 0)
-    first, second, third = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
-    if day_first:
-        s_month, s_day = second, first
-    else:
-        s_month, s_day = first, second
-    year = F.when(iso, first).otherwise(third)
-    month = F.when(iso, second).otherwise(s_month)
-    day = F.when(iso, third).otherwise(s_day)
-    hour = F.coalesce(F.get(parts, 3), F.lit("0"))
-    minute = F.coalesce(F.get(parts, 4), F.lit("0"))
-    sec = F.coalesce(F.get(parts, 5), F.lit("0"))
-    ts = F.try_make_timestamp_ntz(year.cast("int"), month.cast("int"), day.cast("int"),
-                                  hour.cast("int"), minute.cast("int"), sec.cast("int"))
-    return F.when(iso | slash, ts)
+    iso_order = "$3-$2-$1" if day_first else "$3-$1-$2"
+    text = F.regexp_replace(F.regexp_replace(s, SLASH_PREFIX, iso_order), OFFSET, "")
+    return F.when(s.rlike(ANY_DATE), text.try_cast("timestamp_ntz"))
 
 
 def parse_number(c) -> Column:
-    """Parse plain decimal or exponent notation into a double; else null."""
+    """Parse plain decimal or exponent notation into a double; else null.
+
+    The pattern admits no NaN or infinity text; an exponent beyond the double
+    range gives null rather than infinity.
+    """
     s = clean_text(c)
     x = F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+    return F.nullif(F.nullif(x, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def parse_fee(c, scale: int = 2) -> Column:

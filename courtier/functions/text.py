@@ -13,6 +13,10 @@ from pyspark.sql.types import NumericType
 # ideographic space.  Java and RE2 read this class the same way.
 WHITE_SPACE = r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 STRIP_PATTERN = f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$"
+# The same characters, listed one by one for character-set trimming.
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+                     + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c) -> Column:
@@ -20,14 +24,17 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_col(c), STRIP_PATTERN, "")
+    """Remove leading and trailing Unicode white space; null stays null.
+
+    Character-set trimming, with no regex, keeps this cheap on every text
+    column of every line.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def clean_text(c) -> Column:
     """Strip surrounding white space; empty text becomes null."""
-    s = strip_ws(c)
-    return F.when(s != "", s)
+    return F.nullif(strip_ws(c), F.lit(""))
 
 
 def lower_email(c) -> Column:
