@@ -83,15 +83,16 @@ def fact_deal(raw: DataFrame, aliases: dict | None = None, day_first: bool = Fal
         return parse_timestamp(F.col(c).cast("string"), day_first) if c else F.lit(None).cast("timestamp_ntz")
 
     fee = parse_fee(F.col(bound["fees_ht"]).cast("string")) if bound["fees_ht"] else F.lit(None).cast("decimal(18,2)")
-    signed = ts("compromise_signed_at")
-    return raw.select(
+    typed = raw.select(
         to_text(raw, id_col).alias("agent_id"),
-        signed.alias("compromise_signed_at"),
+        ts("compromise_signed_at").alias("compromise_signed_at"),
         ts("deed_at").alias("deed_at"),
         fee.alias("fees_ht"),
-        month_key(signed).alias("ym"),
         *[F.col(k) for k in keep],
     )
+    # A second projection, so the signing date is parsed once for both columns.
+    return typed.select("agent_id", "compromise_signed_at", "deed_at", "fees_ht",
+                        month_key("compromise_signed_at").alias("ym"), *keep)
 
 
 def dedup_keep_first(roster: DataFrame, key_column: str = "id_conseiller") -> DataFrame:

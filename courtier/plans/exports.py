@@ -37,7 +37,9 @@ def raw_mandates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facts(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    return conform.fact_deal(raw_deals(spark, data_dir), keep=keep)
+    """Deal facts; the file-order column is read only when asked for in ``keep``."""
+    raw = read_table(spark, data_dir, DEAL_EXPORT, ordered=ORDER in keep)
+    return conform.fact_deal(raw, keep=keep)
 
 
 def dim(spark: SparkSession, data_dir: str) -> DataFrame:

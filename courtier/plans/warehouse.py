@@ -35,7 +35,7 @@ def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.resolve_aliases(spark, {n: df.columns for n, df in export_tables(spark, data_dir).items()})
 
 
-def storeexport_tables(spark: SparkSession, data_dir: str, warehouse_dir: str) -> None:
+def store_exports(spark: SparkSession, data_dir: str, warehouse_dir: str) -> None:
     for name, df in export_tables(spark, data_dir).items():
         store_table(df, warehouse_dir, name)
 
@@ -43,7 +43,7 @@ def storeexport_tables(spark: SparkSession, data_dir: str, warehouse_dir: str) -
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the exports (and a '_' scratch copy) as a warehouse, then load it back."""
     wh = f"{new_run_dir(spark, 'warehouse')}/warehouse"
-    storeexport_tables(spark, data_dir, wh)
+    store_exports(spark, data_dir, wh)
     store_table(read_table(spark, data_dir, AGENT_ROSTER), wh, "_agent_roster_tmp")
     return warehouse_summary(spark, wh)
 

@@ -2,13 +2,15 @@
 
 Each landing file is one row holding its bytes.  A file is the unit of work:
 CSV records may span lines inside quotes and workbooks are zip archives, so a
-file cannot be split; files are spread over tasks instead.  Every decoder
-yields the same long "cell" records:
-
-* ``row_idx = -1``: one header record per column (raw header text and the
-  cleaned column name);
-* ``row_idx >= 0``: one record per data row and header column;
-* ``row_idx = -2``: the file could not be read (``value`` holds the reason).
+file cannot be split; files are spread over tasks instead.  A decoder returns
+its tables as ``(sheet, sheet_pos, headers, rows)``; the partition functions
+turn them into either
+
+* row records (``ROW_SCHEMA``): ``row_idx = -1`` holds the raw headers in
+  ``values`` and the cleaned names in ``names``, ``row_idx >= 0`` one data
+  row each, ``row_idx = -2`` an unreadable file (``values[0]`` is the
+  reason); or
+* cell records (``CELL_SCHEMA``): one per data row and header column.
 """
 
 from __future__ import annotations
@@ -22,8 +24,10 @@ from xml.etree import ElementTree
 
 from courtier.functions.naming import clean_headers
 
+ROW_SCHEMA = ("file_id long, sheet string, sheet_pos int, row_idx long, values array<string>, "
+              "names array<string>")
 CELL_SCHEMA = ("file_id long, sheet string, sheet_pos int, row_idx long, col_idx int, "
-               "header string, name string, value string")
+               "header string, value string")
 HEADER_ROW = -1
 ERROR_ROW = -2
 
@@ -34,13 +38,8 @@ MISSING_TOKENS = frozenset([
 ])
 
 
-def _header_records(file_id, sheet, sheet_pos, headers):
-    names = clean_headers(headers)
-    return [(file_id, sheet, sheet_pos, HEADER_ROW, i, h, n, None) for i, (h, n) in enumerate(zip(headers, names))]
-
-
-def decode_csv(file_id: int, content: bytes):
-    """Records of one CSV file: header first, quotes and missing tokens honoured."""
+def decode_csv(content: bytes):
+    """The one table of a CSV file: header first, quotes and missing tokens honoured."""
     text = content.decode("utf-8")
     if text.startswith("\ufeff"):
         text = text[1:]
@@ -48,14 +47,12 @@ def decode_csv(file_id: int, content: bytes):
     if not records:
         return []
     headers = records[0]
-    out = _header_records(file_id, None, None, headers)
     width = len(headers)
-    for row_idx, rec in enumerate(records[1:]):
-        for col_idx in range(width):
-            v = rec[col_idx] if col_idx < len(rec) else None
-            out.append((file_id, None, None, row_idx, col_idx, headers[col_idx], None,
-                        None if v is None or v in MISSING_TOKENS else v))
-    return out
+    rows = []
+    for rec in records[1:]:
+        rec = rec[:width] + [None] * (width - len(rec))
+        rows.append([None if v is None or v in MISSING_TOKENS else v for v in rec])
+    return [(None, None, headers, rows)]
 
 
 def number_text(v) -> str:
@@ -120,7 +117,7 @@ def _sheet_rows(xml_bytes: bytes, shared: list[str]):
     return rows
 
 
-def decode_xlsx(file_id: int, content: bytes):
+def decode_xlsx(content: bytes):
     """Records of every sheet of a workbook, in workbook order; first row is the header."""
     z = zipfile.ZipFile(io.BytesIO(content))
     names = set(z.namelist())
@@ -140,7 +137,6 @@ def decode_xlsx(file_id: int, content: bytes):
     for pos, sheet in enumerate(sheets):
         rid = next((v for k, v in sheet.attrib.items() if _local(k) == "id"), None)
         path = rels.get(rid, f"xl/worksheets/sheet{pos + 1}.xml")
-        title = sheet.get("name")
         if path not in names:
             continue
         rows = _sheet_rows(z.read(path), shared)
@@ -149,10 +145,8 @@ def decode_xlsx(file_id: int, content: bytes):
         header_r, header_cells = rows[0]
         width = max([c + 1 for _, cells in rows for c in cells] or [0])
         headers = [header_cells.get(i) for i in range(width)]
-        out.extend(_header_records(file_id, title, pos, headers))
-        for r, cells in rows[1:]:
-            for col_idx in range(width):
-                out.append((file_id, title, pos, r - header_r - 1, col_idx, headers[col_idx], None, cells.get(col_idx)))
+        body = {r - header_r - 1: [cells.get(i) for i in range(width)] for r, cells in rows[1:]}
+        out.append((sheet.get("name"), pos, headers, body))
     return out
 
 
@@ -172,34 +166,66 @@ def value_text(v):
     return str(v)
 
 
-def decode_parquet(file_id: int, content: bytes):
-    """Records of a Parquet file: stored column names, values as text."""
+def decode_parquet(content: bytes):
+    """The one table of a Parquet file: stored column names, values as text."""
     import pyarrow.parquet as pq
 
     table = pq.read_table(io.BytesIO(content))
-    headers = table.column_names
-    out = _header_records(file_id, None, None, headers)
-    columns = [table.column(i).to_pylist() for i in range(table.num_columns)]
-    for row_idx in range(table.num_rows):
-        for col_idx, values in enumerate(columns):
-            out.append((file_id, None, None, row_idx, col_idx, headers[col_idx], None, value_text(values[row_idx])))
-    return out
+    columns = [[value_text(v) for v in table.column(i).to_pylist()] for i in range(table.num_columns)]
+    return [(None, None, list(table.column_names), [list(r) for r in zip(*columns)] if columns else [])]
 
 
 DECODERS = {"csv": decode_csv, "xlsx": decode_xlsx, "parquet": decode_parquet}
 
 
-def decode_partition(batches):
-    """mapInPandas body: (file_id, kind, content) rows to cell records."""
-    import pandas as pd
+def decode_tables(kind: str, content: bytes):
+    """(sheet, sheet_pos, headers, {row_idx: values}) for each table of a file."""
+    out = []
+    for sheet, pos, headers, rows in DECODERS[kind](content):
+        out.append((sheet, pos, headers, rows if isinstance(rows, dict) else dict(enumerate(rows))))
+    return out
+
 
-    columns = ["file_id", "sheet", "sheet_pos", "row_idx", "col_idx", "header", "name", "value"]
+def _files(batches):
     for pdf in batches:
         for file_id, kind, content in zip(pdf["file_id"], pdf["kind"], pdf["content"]):
             try:
-                records = DECODERS[kind](int(file_id), bytes(content))
+                yield int(file_id), decode_tables(kind, bytes(content)), None
             except Exception as exc:  # an unreadable file is reported, not fatal
-                records = [(int(file_id), None, None, ERROR_ROW, None, None, None, f"{type(exc).__name__}: {exc}"[:500])]
-            for start in range(0, len(records), 100_000):
-                yield pd.DataFrame.from_records(records[start:start + 100_000], columns=columns).astype(
-                    {"file_id": "int64", "row_idx": "int64", "sheet_pos": "Int32", "col_idx": "Int32"})
+                yield int(file_id), None, f"{type(exc).__name__}: {exc}"[:500]
+
+
+def _frames(records, columns, dtypes, chunk=50_000):
+    import pandas as pd
+
+    for start in range(0, len(records), chunk):
+        yield pd.DataFrame.from_records(records[start:start + chunk], columns=columns).astype(dtypes)
+
+
+def rows_partition(batches):
+    """mapInPandas body: (file_id, kind, content) to row records."""
+    columns = ["file_id", "sheet", "sheet_pos", "row_idx", "values", "names"]
+    dtypes = {"file_id": "int64", "row_idx": "int64", "sheet_pos": "Int32"}
+    for file_id, tables, error in _files(batches):
+        if error is not None:
+            records = [(file_id, None, None, ERROR_ROW, [error], None)]
+        else:
+            records = []
+            for sheet, pos, headers, rows in tables:
+                records.append((file_id, sheet, pos, HEADER_ROW, headers, clean_headers(headers)))
+                records.extend((file_id, sheet, pos, r, values, None) for r, values in rows.items())
+        yield from _frames(records, columns, dtypes)
+
+
+def cells_partition(batches):
+    """mapInPandas body: (file_id, kind, content) to cell records of the data rows."""
+    columns = ["file_id", "sheet", "sheet_pos", "row_idx", "col_idx", "header", "value"]
+    dtypes = {"file_id": "int64", "row_idx": "int64", "sheet_pos": "Int32", "col_idx": "int32"}
+    for file_id, tables, error in _files(batches):
+        if error is not None:
+            continue
+        records = []
+        for sheet, pos, headers, rows in tables:
+            for r, values in rows.items():
+                records.extend((file_id, sheet, pos, r, i, h, v) for i, (h, v) in enumerate(zip(headers, values)))
+        yield from _frames(records, columns, dtypes)

@@ -32,10 +32,23 @@ def with_file_order(df: DataFrame) -> DataFrame:
                                          F.col("_metadata.row_index").alias("row")))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, ordered: bool = False) -> DataFrame:
-    """Read one input table; with ``ordered`` it carries ``_order``."""
+def read_table(spark: SparkSession, data_dir: str, name: str, ordered: bool = False,
+               spread: bool = True) -> DataFrame:
+    """Read one input table; with ``ordered`` it carries ``_order``.
+
+    With ``spread``, a scan that yields fewer splits than the session has
+    cores (a small file written as one row group) is dealt round-robin over
+    the cores, so parsing is not left to a single task.  Large inputs already
+    have many splits and are left as they are.
+    """
     df = spark.read.parquet(table_path(data_dir, name))
-    return with_file_order(df) if ordered else df
+    if ordered:
+        df = with_file_order(df)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def data_columns(df: DataFrame) -> list[str]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from courtier.plans.ingest import MANIFEST, write_tables
+from courtier.plans.ingest import MANIFEST, stage_rows, write_tables
 from courtier.sources import landing as lf
 from courtier.streaming.store import VersionedTable, read_or_empty
 
@@ -40,9 +40,8 @@ def start_landing_ingest(listing: DataFrame, warehouse_dir: str, staging_dir: st
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         stage = f"{staging_dir.rstrip('/')}/batch={batch_id}"
-        lf.decode(batch).write.mode("overwrite").partitionBy("file_id").parquet(stage)
-        cells = spark.read.parquet(stage)
-        summaries = lf.table_summaries(cells, batch).select(*WINNER_COLUMNS).checkpoint(eager=True)
+        rows = stage_rows(batch, stage)
+        summaries = lf.table_summaries(rows, batch).select(*WINNER_COLUMNS).checkpoint(eager=True)
         summaries.select("file_id", "sheet", "source_file", "table", "rows", "cols").write.mode("overwrite").json(
             f"{wh}/{MANIFEST}/batch={batch_id}")
         previous = store.read(before=batch_id)
@@ -50,8 +49,8 @@ def start_landing_ingest(listing: DataFrame, warehouse_dir: str, staging_dir: st
         best = _best(pool).checkpoint(eager=True)
         store.write(best, batch_id)
         new_ids = summaries.select("file_id").distinct()
-        changed = best.join(new_ids, "file_id").select("table", "file_id", "sheet", "cols").collect()
-        write_tables(cells, changed, wh)
+        changed = best.join(new_ids, "file_id").select("table", "file_id", "sheet_pos", "cols").collect()
+        write_tables(spark, stage, changed, wh)
 
     writer = listing.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(ingest_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -12,16 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class VersionedTable:
+    """Versions are listed once per process and then tracked as they are written."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._versions: set[int] | None = None
 
     def versions(self) -> list[int]:
-        try:
-            found = self.spark.read.parquet(self.root).select("version").distinct().collect()
-        except AnalysisException:
-            return []
-        return sorted(int(r["version"]) for r in found)
+        if self._versions is None:
+            try:
+                found = self.spark.read.parquet(self.root).select("version").distinct().collect()
+                self._versions = {int(r["version"]) for r in found}
+            except AnalysisException:
+                self._versions = set()
+        return sorted(self._versions)
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The newest version (older than ``before`` when given), or None."""
@@ -32,6 +37,8 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/version={version}")
+        self.versions()
+        self._versions.add(version)
 
 
 def upsert(previous: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from courtier.plans import ingest as ingest_plans
 from courtier.plans import streams
 from courtier.sources import landing as lf
-from courtier.sources.decoders import decode_csv, decode_parquet, decode_xlsx
+from courtier.functions.naming import clean_headers
+from courtier.sources.decoders import decode_tables
 from courtier.sources.warehouse import load_warehouse
 
 LANDING_SCHEMA = ("file_id bigint, origin string, path string, size_bytes bigint, modified_at timestamp_ntz, "
@@ -53,36 +54,34 @@ def parquet_bytes(table: dict) -> bytes:
 
 def test_csv_quotes_newlines_and_missing_tokens():
     # A made-up export: doubled quotes, an embedded comma and line break, NA in a numeric column.
-    text = '﻿Id,Note,Fee\r\nA,"he said ""hi"", then\nleft",NA\r\n\r\nB,,12\r\nC\r\n'
-    records = decode_csv(7, text.encode())
-    heads = [(r[4], r[5], r[6]) for r in records if r[3] == -1]
-    assert heads == [(0, "Id", "id"), (1, "Note", "note"), (2, "Fee", "fee")]
-    cells = {(r[3], r[4]): r[7] for r in records if r[3] >= 0}
-    assert cells[(0, 1)] == 'he said "hi", then\nleft'
-    assert cells[(0, 2)] is None and cells[(1, 1)] is None and cells[(1, 2)] == "12"
-    assert cells[(2, 0)] == "C" and cells[(2, 1)] is None and cells[(2, 2)] is None
-    assert max(k[0] for k in cells) == 2
+    text = '\ufeffId,Note,Fee\r\nA,"he said ""hi"", then\nleft",NA\r\n\r\nB,,12\r\nC\r\n'
+    [(sheet, pos, headers, rows)] = decode_tables("csv", text.encode())
+    assert (sheet, pos, headers) == (None, None, ["Id", "Note", "Fee"])
+    assert clean_headers(headers) == ["id", "note", "fee"]
+    assert rows == {0: ["A", 'he said "hi", then\nleft', None], 1: ["B", None, "12"], 2: ["C", None, None]}
 
 
 def test_xlsx_sheets_and_numbers():
     content = xlsx({"2024 T1": [["Mois", "Objectif CA", None], ["2024-01", 1200, "x"], ["2024-02", 12.5, None]],
                     "Agents": [["ID"]]})
-    records = decode_xlsx(3, content)
-    heads = [(r[1], r[4], r[5], r[6]) for r in records if r[3] == -1]
-    assert heads[:3] == [("2024 T1", 0, "Mois", "mois"), ("2024 T1", 1, "Objectif CA", "objectif_ca"),
-                         ("2024 T1", 2, None, "col_3")]
-    assert ("Agents", 0, "ID", "id") in heads
-    cells = {(r[1], r[3], r[4]): r[7] for r in records if r[3] >= 0}
-    assert cells[("2024 T1", 0, 1)] == "1200" and cells[("2024 T1", 1, 1)] == "12.5"
-    assert cells[("2024 T1", 1, 2)] is None
-    assert not any(k[0] == "Agents" for k in cells)
+    tables = decode_tables("xlsx", content)
+    assert [(t[0], t[1], t[2]) for t in tables] == [("2024 T1", 0, ["Mois", "Objectif CA", None]), ("Agents", 1, ["ID"])]
+    assert clean_headers(tables[0][2]) == ["mois", "objectif_ca", "col_3"]
+    assert tables[0][3] == {0: ["2024-01", "1200", "x"], 1: ["2024-02", "12.5", None]}
+    assert tables[1][3] == {}
 
 
 def test_parquet_values_as_text():
-    records = decode_parquet(1, parquet_bytes({"A b": ["NA", None], "n": [1, 2]}))
-    assert [r[5] for r in records if r[3] == -1] == ["A b", "n"]
-    cells = {(r[3], r[4]): r[7] for r in records if r[3] >= 0}
-    assert cells == {(0, 0): "NA", (0, 1): "1", (1, 0): None, (1, 1): "2"}
+    [(_, _, headers, rows)] = decode_tables("parquet", parquet_bytes({"A b": ["NA", None], "n": [1, 2]}))
+    assert headers == ["A b", "n"]
+    assert rows == {0: ["NA", "1"], 1: [None, "2"]}
+
+
+def test_cells_view(spark):
+    csv_bytes = b"h1,h2\nx,\ny,NA\n"
+    landing = landing_df(spark, [("local", "DataRaw/a.csv", csv_bytes)])
+    got = {tuple(r) for r in lf.decode(landing, cells=True).select("row_idx", "col_idx", "header", "value").collect()}
+    assert got == {(0, 0, "h1", "x"), (0, 1, "h2", None), (1, 0, "h1", "y"), (1, 1, "h2", None)}
 
 
 def landing_df(spark, files):

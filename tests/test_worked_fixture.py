@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtier.operators import churn, conform, marts, reports
-from courtier.sources.decoders import decode_csv
+from courtier.sources.decoders import decode_tables
 from courtier.functions.naming import clean_headers
 
 # Made-up exports for the test: dirty headers, padding, a duplicate id, a bad date,
@@ -34,13 +34,8 @@ C9,A1,,2024-06-01,25
 
 def table_from_csv(spark, text):
     """A warehouse-like table: cleaned headers, raw text values, file order in ``_order``."""
-    records = decode_csv(0, text.encode())
-    heads = [r[5] for r in records if r[3] == -1]
-    names = clean_headers(heads)
-    rows = {}
-    for r in records:
-        if r[3] >= 0:
-            rows.setdefault(r[3], [None] * len(names))[r[4]] = r[7]
+    [(_, _, headers, rows)] = decode_tables("csv", text.encode())
+    names = clean_headers(headers)
     data = [tuple(v) + (("f", i),) for i, v in sorted(rows.items())]
     schema = ", ".join(f"{n} string" for n in names) + ", _order struct<file:string,row:bigint>"
     return spark.createDataFrame(data, schema)
