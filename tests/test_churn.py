@@ -62,7 +62,10 @@ def newton(x, y, c=1.0, iters=100):
     return beta
 
 
-def test_fit_matches_newton_on_exports(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fit_matches_newton_on_exports(spark, data_root, folder):
+    import os
+    sf01 = os.path.join(data_root, folder)
     run = churn_plans.churn_run(spark, sf01)
     assert run.trained and run.model is not None
     train = run.frame.join(run.split.where("part = 'train'").select("agent_id"), "agent_id").collect()
