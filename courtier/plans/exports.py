@@ -425,3 +425,41 @@ def current_deal_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_deal_funnel_df(current_deals(spark, data_dir))
 
 
+
+
+# ---------------------------------------------------------------- mandates and zones
+
+MANDATE_CONVERSION_SQL = f"""
+WITH m AS (
+  SELECT {sx.clean('id_mandat')} AS id_mandat, {sx.month(sx.timestamp('date_mandat'))} AS mandate_month,
+         regexp_replace(lower({sx.clean('type_mandat')}), '[\\s\\-]+', '_', 'g') AS mandate_type
+  FROM (SELECT *, row_number() OVER (PARTITION BY id_mandat ORDER BY exported_at DESC, _rn DESC) AS _w
+        FROM (SELECT *, row_number() OVER () AS _rn FROM mandate_export)) WHERE _w = 1),
+s AS (
+  SELECT DISTINCT {sx.clean('id_mandat')} AS id_mandat FROM ({DEAL_UPSERT_SQL})
+  WHERE {sx.timestamp('date_compromis')} IS NOT NULL AND {sx.clean('id_mandat')} IS NOT NULL)
+SELECT mandate_month, mandate_type, count(*) AS mandates, count(s.id_mandat) AS converted,
+       count(s.id_mandat) / count(*) AS rate
+FROM m LEFT JOIN s ON m.id_mandat = s.id_mandat GROUP BY mandate_month, mandate_type
+"""
+
+
+def mandate_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of listing mandates that led to a signed agreement, per mandate month and type."""
+    from courtier.operators import mandates
+    return mandates.mandate_conversion(mandates.current_mandates(raw_mandates(spark, data_dir)),
+                                       current_deals(spark, data_dir))
+
+
+ZONE_FUNNEL_SQL = f"""
+SELECT z.zone, a.ym, CAST(sum(a.compromises) AS BIGINT) AS compromises, CAST(sum(a.deeds) AS BIGINT) AS deeds,
+       CAST(sum(a.fees_ht) AS DECIMAL(18,2)) AS fees_ht
+FROM ({sx.AGENT_MONTH_SQL}) a LEFT JOIN department_ref z ON a.department = z.code GROUP BY z.zone, a.ym
+"""
+
+
+def zone_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly agreements, deeds and fees per sales zone of the agents' area codes."""
+    from courtier.operators import mandates
+    from courtier.sources.exports import DEPARTMENT_REF
+    return mandates.zone_funnel(agent_month_df(spark, data_dir), read_table(spark, data_dir, DEPARTMENT_REF, spread=False))

@@ -7,8 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job of the library relies on.  Adaptive execution coalesces
-# small shuffles and splits skewed join partitions at run time.
+# small shuffles and splits skewed join partitions at run time; streaming
+# aggregation state (agents x months) lives in RocksDB rather than the heap.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

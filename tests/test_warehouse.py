@@ -59,3 +59,15 @@ def test_build_marts_laws(spark, sf01):
     assert tuple(a) == tuple(b) == tuple(c)
     dim = spark.read.parquet(f"{out}/dim_agent")
     assert dim.count() == dim.select("agent_id").distinct().count()
+
+
+def test_first_in_file_order_across_files(spark):
+    from courtier.operators.reports import first_in_file_order, head_rows
+    # Made-up rows spread over three "files" listed out of order.
+    rows = [(f"{f}-{r}", (f, r)) for f, n in (("b", 4), ("a", 3), ("c", 5)) for r in range(n)]
+    df = spark.createDataFrame(rows, "v string, _order struct<file:string,row:bigint>").repartition(3)
+    for n in (0, 2, 3, 6, 12, 50):
+        got = sorted(r["v"] for r in first_in_file_order(df, n).collect())
+        want = sorted(v for v, o in sorted(rows, key=lambda x: x[1])[:n])
+        assert got == want
+    assert [r["v"] for r in head_rows(df, 5).orderBy("pos").collect()] == ["a-0", "a-1", "a-2", "b-0", "b-1"]
