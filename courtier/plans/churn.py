@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtier.operators import churn, marts
 from courtier.plans import exports
 from courtier.plans import sql_expressions as sx
-from courtier.session import ensure_checkpoint_dir
+from courtier.session import ensure_checkpoint_dir, new_run_dir
 
 
 @dataclass
@@ -98,13 +98,20 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fitted weights (intercept and three features); no rows when skipped."""
-    return churn.model_terms(spark, churn_run(spark, data_dir).model)
+    """Fitted weights (intercept and three features); no rows when skipped.
+
+    The training membership is written to a fresh folder under the shared folder.
+    """
+    run = churn_run(spark, data_dir, membership_dir=f"{new_run_dir(spark, 'churn')}/_churn_membership")
+    return churn.model_terms(spark, run.model)
 
 
 def churn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn probability per agent."""
-    return churn_run(spark, data_dir).predictions
+    """Churn probability per agent, stored as mart_churn_pred with the training membership beside it."""
+    out = new_run_dir(spark, "churn")
+    run = churn_run(spark, data_dir, membership_dir=f"{out}/_churn_membership")
+    run.predictions.write.mode("overwrite").parquet(f"{out}/mart_churn_pred")
+    return spark.read.parquet(f"{out}/mart_churn_pred")
 
 
 def churn_top_k(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
@@ -115,3 +122,16 @@ def churn_top_k(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
 def churn_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn counts and mean risk per department."""
     return churn.churn_by_department(churn_predict(spark, data_dir), exports.dim(spark, data_dir))
+
+
+FILL_ZERO_SQL = f"SELECT * FROM ({sx.CHURN_FRAME_SQL}) WHERE months_obs = 0"
+
+
+def fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn-frame agents without early activity, whose three features are the zero fill."""
+    dim = exports.dim(spark, data_dir)
+    feats = churn.churn_features(churn.early_tenure_filter(exports.agent_month_df(spark, data_dir), 6))
+    with_flag = churn.churn_label(dim).join(feats.select("agent_id", "months_obs").withColumnRenamed(
+        "months_obs", "_seen"), "agent_id", "left")
+    filled = with_flag.where("_seen IS NULL").select("agent_id")
+    return churn.churn_frame(dim, feats).join(filled, "agent_id")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtier.functions.dates import month_start
+from courtier.functions.dates import month_start as month_start_col
 from courtier.functions.parse import parse_number as parse_number_col
 from courtier.functions.parse import parse_timestamp as parse_timestamp_col
 from courtier.functions.text import lower_email as lower_email_col
@@ -18,6 +18,7 @@ from courtier.functions.text import number_to_text
 from courtier.functions.text import pad_department as pad_department_col
 from courtier.operators import approx, churn, conform, marts, quality, reports, upsert
 from courtier.plans import sql_expressions as sx
+from courtier.session import new_run_dir
 from courtier.sources.exports import (AGENT_ROSTER, DEAL_EXPORT, MANDATE_EXPORT, ORDER, data_columns,
                                       read_table)
 
@@ -50,22 +51,34 @@ def agent_month_df(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.agent_month(marts.agent_month_rollup(facts(spark, data_dir)), dim(spark, data_dir))
 
 
+def stored_mart(spark: SparkSession, df: DataFrame, name: str, order: bool = False) -> DataFrame:
+    """Write ``df`` as mart table ``name`` in a fresh folder and read it back.
+
+    With ``order`` the rows are written sorted by file order within each
+    task, and the stored table keeps the hidden ``_order`` column.
+    """
+    path = f"{new_run_dir(spark, name)}/{name}"
+    (df.sortWithinPartitions(ORDER) if order else df).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- conformed tables
 
 FACT_DEAL_SQL = f"SELECT agent_id, compromise_signed_at, deed_at, fees_ht, ym FROM ({sx.FACTS_SQL})"
 
 
 def fact_deal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed deal facts, one per export line."""
-    return facts(spark, data_dir).select(*conform.FACT_DEAL_COLUMNS)
+    """Typed deal facts, one per export line, stored as a mart in file order."""
+    stored = stored_mart(spark, facts(spark, data_dir, keep=(ORDER,)), "fact_deal", order=True)
+    return stored.select(*conform.FACT_DEAL_COLUMNS)
 
 
 DIM_AGENT_SQL = sx.DIM_AGENT_SQL
 
 
 def dim_agent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per agent id, attributes from its first export line."""
-    return dim(spark, data_dir)
+    """One row per agent id, attributes from its first export line, stored as a mart."""
+    return stored_mart(spark, dim(spark, data_dir), "dim_agent")
 
 
 DEDUP_KEEP_FIRST_SQL = f"""
@@ -180,17 +193,21 @@ FROM ({sx.FACTS_SQL}) GROUP BY ym
 """
 
 
-def monthly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Agreements, deeds and fees per signing month over the network."""
+def funnel_df(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.monthly_funnel(facts(spark, data_dir))
 
 
+def monthly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreements, deeds and fees per signing month over the network, stored as mart_funnel."""
+    return stored_mart(spark, funnel_df(spark, data_dir), "mart_funnel")
+
+
 AGENT_MONTH_SQL = sx.AGENT_MONTH_SQL
 
 
 def agent_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per agent and signing month: activity, agent attributes, tenure."""
-    return agent_month_df(spark, data_dir)
+    """Per agent and signing month: activity, agent attributes, tenure; stored as mart_agent_month."""
+    return stored_mart(spark, agent_month_df(spark, data_dir), "mart_agent_month")
 
 
 EARLY_TENURE_FILTER_SQL = f"SELECT * FROM ({sx.AGENT_MONTH_SQL}) WHERE tenure_months BETWEEN 0 AND 6"
@@ -257,7 +274,7 @@ FORMAT_EUROS_SQL = f"SELECT ym, fees_ht AS amount, {sx.euros('fees_ht')} AS text
 
 def format_euros(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's fee total as display text."""
-    return reports.euro_labels(monthly_funnel(spark, data_dir))
+    return reports.euro_labels(funnel_df(spark, data_dir))
 
 
 FUNNEL_SERIES_SQL = f"""
@@ -270,7 +287,7 @@ SELECT ym, metric, value FROM (
 
 def funnel_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly funnel as (ym, metric, value) series."""
-    return reports.funnel_series(monthly_funnel(spark, data_dir))
+    return reports.funnel_series(funnel_df(spark, data_dir))
 
 
 DISTINCT_DEPARTMENTS_SQL = f"""
@@ -376,12 +393,12 @@ FROM {t}""" for t, f, k in quality.TYPED_FIELDS)
 def parse_quality_report(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Present, parsed and failed values per typed field; failures quarantined.
 
-    With ``quarantine_dir`` every failing value is written there first, as
-    (tbl, field, raw) Parquet.
+    Every failing value is first written as (tbl, field, raw) Parquet to
+    ``quarantine_dir`` (default: a fresh folder under the shared folder).
     """
     tables = _export_tables(spark, data_dir)
-    if quarantine_dir:
-        quality.quarantine(tables).write.mode("overwrite").parquet(quarantine_dir)
+    target = quarantine_dir or f"{new_run_dir(spark, 'quarantine')}/quarantine"
+    quality.quarantine(tables).write.mode("overwrite").parquet(target)
     return quality.parse_quality_report(tables)
 
 
@@ -463,3 +480,46 @@ def zone_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     from courtier.operators import mandates
     from courtier.sources.exports import DEPARTMENT_REF
     return mandates.zone_funnel(agent_month_df(spark, data_dir), read_table(spark, data_dir, DEPARTMENT_REF, spread=False))
+
+
+# ---------------------------------------------------------------- scalar rules over the exports
+
+MONTH_KEY_SQL = f"""
+SELECT DISTINCT compromise_signed_at, ym FROM ({sx.FACTS_SQL}) WHERE compromise_signed_at IS NOT NULL
+"""
+
+
+def month_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct parsed signing dates with their yyyy-MM month."""
+    return (facts(spark, data_dir).where(F.col("compromise_signed_at").isNotNull())
+            .select("compromise_signed_at", "ym").distinct())
+
+
+MONTH_START_SQL = f"""
+SELECT ym, CAST(strptime(ym || '-01', '%Y-%m-%d') AS TIMESTAMP) AS ym_date
+FROM (SELECT DISTINCT ym FROM ({sx.FACTS_SQL}) WHERE ym IS NOT NULL)
+"""
+
+
+def month_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct signing months with midnight on their first day."""
+    return (facts(spark, data_dir).where(F.col("ym").isNotNull()).select("ym").distinct()
+            .select("ym", month_start_col("ym").alias("ym_date")))
+
+
+IS_PRESENT_SQL = f"""
+SELECT field, present, total - present AS missing FROM (
+  SELECT 'agent_id' AS field, count(agent_id) AS present, count(*) AS total FROM ({sx.FACTS_SQL}) UNION ALL
+  SELECT 'compromise_signed_at', count(compromise_signed_at), count(*) FROM ({sx.FACTS_SQL}) UNION ALL
+  SELECT 'deed_at', count(deed_at), count(*) FROM ({sx.FACTS_SQL}) UNION ALL
+  SELECT 'fees_ht', count(fees_ht), count(*) FROM ({sx.FACTS_SQL}))
+"""
+
+
+def is_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per conformed fact column: present and missing values, in one scan."""
+    cols = ["agent_id", "compromise_signed_at", "deed_at", "fees_ht"]
+    wide = facts(spark, data_dir).agg(F.count(F.lit(1)).alias("_n"), *[F.count(c).alias(c) for c in cols])
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("present")) for c in cols]))
+    return wide.select("_n", pairs.alias("p")).select(
+        "p.field", "p.present", (F.col("_n") - F.col("p.present")).alias("missing"))

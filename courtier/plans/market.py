@@ -57,3 +57,10 @@ def market_table_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _pages(spark, data_dir).where((F.col("http_status") == 200) & F.col("html").isNotNull())
     rows = html_pages.wide_rows(html_pages.extract(pages))
     return pages.select("page_id", "url", "fetched_at").join(rows, "page_id")
+
+
+def stamp_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of successful fetches stamped with the fetch time as ISO-8601 text."""
+    pages = _pages(spark, data_dir).where((F.col("http_status") == 200) & F.col("html").isNotNull())
+    stamp = pages.select("page_id", F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss").alias("fetched_at"))
+    return html_pages.links(html_pages.extract(pages)).join(stamp, "page_id")

@@ -19,10 +19,13 @@ import csv
 import io
 import math
 import re
+import sys
 import zipfile
 from xml.etree import ElementTree
 
+from courtier.functions import naming
 from courtier.functions.naming import clean_headers
+from courtier.sources.executor_code import ship_by_value
 
 ROW_SCHEMA = ("file_id long, sheet string, sheet_pos int, row_idx long, values array<string>, "
               "names array<string>")
@@ -229,3 +232,6 @@ def cells_partition(batches):
             for r, values in rows.items():
                 records.extend((file_id, sheet, pos, r, i, h, v) for i, (h, v) in enumerate(zip(headers, values)))
         yield from _frames(records, columns, dtypes)
+
+
+ship_by_value(sys.modules[__name__], naming)
