@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtier.plans.exports import raw_deals
 from courtier.session import ensure_checkpoint_dir, new_run_dir
-from courtier.sources.exports import DEAL_EXPORT, LANDING_FILES, data_columns, table_path
+from courtier.sources.exports import DEAL_EXPORT, LANDING_FILES, data_columns, read_table, table_path
 from courtier.streaming import deals, landing
 
 
@@ -35,19 +34,31 @@ def deal_stream_agent_month(spark: SparkSession, data_dir: str) -> DataFrame:
                                         f"{run}/_checkpoint", base_path=data_dir)
 
 
-def apply_batches(store: deals.DealUpsertStore, lines: DataFrame, batch_column) -> None:
-    """Merge ``lines`` into ``store`` one batch per distinct ``batch_column`` value, in order."""
-    keys = sorted(r["b"] for r in lines.select(batch_column.alias("b")).distinct().collect() if r["b"] is not None)
-    for i, k in enumerate(keys):
-        store.merge(lines.where(batch_column == k), i)
+def apply_batches(store: deals.DealUpsertStore, lines: DataFrame, bounds: list[tuple]) -> None:
+    """Merge ``lines`` into ``store`` one batch per ``[low, high)`` range of ``exported_at``.
+
+    Each range is a plain comparison on the stored column, so it reaches the
+    Parquet scan as a pushed-down filter.
+    """
+    for i, (low, high) in enumerate(bounds):
+        store.merge(lines.where((F.col("exported_at") >= F.lit(low)) & (F.col("exported_at") < F.lit(high))), i)
+
+
+def yearly_bounds(lines: DataFrame) -> list[tuple]:
+    """``[1 Jan y, 1 Jan y+1)`` ranges covering every export year of ``lines``."""
+    import datetime as dt
+    span = lines.agg(F.min("exported_at").alias("lo"), F.max("exported_at").alias("hi")).first()
+    if span["lo"] is None:
+        return []
+    return [(dt.datetime(y, 1, 1), dt.datetime(y + 1, 1, 1)) for y in range(span["lo"].year, span["hi"].year + 1)]
 
 
 def deal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current line per agreement id, merging the export batch by batch (one per export year)."""
     ensure_checkpoint_dir(spark)
     store = deals.DealUpsertStore(spark, f"{new_run_dir(spark, 'deal-upsert')}/current")
-    lines = raw_deals(spark, data_dir)
-    apply_batches(store, lines, F.year("exported_at"))
+    lines = read_table(spark, data_dir, DEAL_EXPORT, ordered=True)
+    apply_batches(store, lines, yearly_bounds(lines))
     return store.current().select(*data_columns(lines))
 
 

@@ -52,8 +52,11 @@ def test_upsert_independent_of_batches_and_replay(spark, sf01, tmp_dir):
     one = deals.DealUpsertStore(spark, f"{tmp_dir}/one")
     one.merge(lines, 0)
     many = deals.DealUpsertStore(spark, f"{tmp_dir}/many")
-    streams.apply_batches(many, lines, F.month("exported_at"))
-    many.merge(lines.where(F.month("exported_at") == 12), 11)
+    bounds = streams.yearly_bounds(lines)
+    streams.apply_batches(many, lines, bounds[::-1])
+    # Replaying the last batch changes nothing.
+    low, high = bounds[0]
+    many.merge(lines.where((F.col("exported_at") >= low) & (F.col("exported_at") < high)), len(bounds) - 1)
     cols = [c for c in lines.columns if c != "_order"]
     a = as_bag(one.current().select(*cols).collect())
     assert a == as_bag(many.current().select(*cols).collect())
