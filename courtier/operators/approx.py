@@ -15,8 +15,12 @@ def approx_active_agents(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
     return facts.groupBy("ym").agg(F.approx_count_distinct("agent_id", rsd).cast("double").alias("agents"))
 
 
-def approx_fee_quantiles(facts: DataFrame, accuracy: int = 100_000) -> DataFrame:
-    """Estimated fee quartiles per signing month (Greenwald-Khanna sketches)."""
+def approx_fee_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Estimated fee quartiles per signing month (Greenwald-Khanna sketches).
+
+    ``accuracy`` bounds the rank error at 1/accuracy of a month's fees; fees
+    are dense enough that this stays far inside 1% of the value.
+    """
     fees = facts.where(F.col("ym").isNotNull() & F.col("fees_ht").isNotNull())
     q = F.percentile_approx(F.col("fees_ht").cast("double"), [0.25, 0.5, 0.75], accuracy)
     return fees.groupBy("ym").agg(q.alias("_q")).select(

@@ -84,43 +84,32 @@ def _parses(kind: str, c: Column) -> Column:
 
 
 def parse_checks(tables: dict[str, DataFrame], fields=TYPED_FIELDS) -> DataFrame:
-    """Long form (tbl, field, raw, ok) of every present typed value."""
-    parts = []
-    for name, df in tables.items():
-        for tbl, field, kind in fields:
-            if tbl != name:
-                continue
-            parts.append(df.select(F.lit(tbl).alias("tbl"), F.lit(field).alias("field"),
-                                   F.col(field).alias("raw"), _parses(kind, F.col(field)).alias("ok"))
-                         .where(clean_text("raw").isNotNull()))
-    return reduce(DataFrame.unionByName, parts)
+    """Long form (tbl, field, raw, present, ok): one row per typed value.
 
-
-def parse_quality_report(tables: dict[str, DataFrame], fields=TYPED_FIELDS) -> DataFrame:
-    """Per (tbl, field): present values, parsed values, failures.
-
-    Each table is scanned once, with one pair of conditional counts per field.
+    Each table is scanned once: all of its typed fields are checked in one
+    projection and exploded into rows.
     """
     parts = []
     for name, df in tables.items():
         mine = [(f, k) for t, f, k in fields if t == name]
         if not mine:
             continue
-        aggs = []
-        for field, kind in mine:
-            present = clean_text(F.col(field)).isNotNull()
-            aggs += [F.count(F.when(present, True)).alias(f"{field}__present"),
-                     F.count(F.when(present & _parses(kind, F.col(field)), True)).alias(f"{field}__parsed")]
-        wide = df.agg(*aggs)
-        stacked = F.explode(F.array(*[F.struct(F.lit(field).alias("field"),
-                                               F.col(f"{field}__present").alias("present"),
-                                               F.col(f"{field}__parsed").alias("parsed")) for field, _ in mine]))
-        parts.append(wide.select(stacked.alias("s")).select(
-            F.lit(name).alias("tbl"), "s.field", "s.present", "s.parsed",
-            (F.col("s.present") - F.col("s.parsed")).alias("failed")))
+        checks = [F.struct(F.lit(f).alias("field"), F.col(f).alias("raw"),
+                           clean_text(F.col(f)).isNotNull().alias("present"), _parses(k, F.col(f)).alias("ok"))
+                  for f, k in mine]
+        parts.append(df.select(F.explode(F.array(*checks)).alias("c")).select(
+            F.lit(name).alias("tbl"), "c.field", "c.raw", "c.present", "c.ok"))
     return reduce(DataFrame.unionByName, parts)
 
 
+def parse_quality_report(tables: dict[str, DataFrame], fields=TYPED_FIELDS) -> DataFrame:
+    """Per (tbl, field): present values, parsed values, failures (one scan per table)."""
+    return parse_checks(tables, fields).groupBy("tbl", "field").agg(
+        F.count(F.when(F.col("present"), True)).alias("present"),
+        F.count(F.when(F.col("present") & F.col("ok"), True)).alias("parsed"),
+    ).withColumn("failed", F.col("present") - F.col("parsed"))
+
+
 def quarantine(tables: dict[str, DataFrame], fields=TYPED_FIELDS) -> DataFrame:
     """Every present value that fails to parse: (tbl, field, raw)."""
-    return parse_checks(tables, fields).where(~F.col("ok")).select("tbl", "field", "raw")
+    return parse_checks(tables, fields).where(F.col("present") & ~F.col("ok")).select("tbl", "field", "raw")
