@@ -1,0 +1,103 @@
+"""Distributed decoding of large CSV files.
+
+A CSV record may span lines inside quotes, so a file cannot be cut at an
+arbitrary line.  Quotes inside quoted fields are doubled, so a line starts a
+record exactly when the number of quote characters before it in the file is
+even.  Large files are therefore split into lines in the JVM, the quote
+parity before each line is found with prefix sums over fixed-size line
+buckets (per-bucket totals, then per-bucket windows, so no file is ever
+ranked in one task), lines are grouped into records, and each record is
+parsed with the same rules as the whole-file decoder.
+"""
+
+from __future__ import annotations
+
+import csv
+import sys
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from courtier.functions.naming import clean_headers
+from courtier.sources import decoders
+from courtier.sources.decoders import HEADER_ROW, MISSING_TOKENS
+from courtier.sources.executor_code import ship_by_value
+
+LARGE_CSV_BYTES = 64 << 20
+BUCKET_LINES = 1 << 16
+
+
+@F.pandas_udf("array<string>")
+def parse_records(records: pd.Series) -> pd.Series:
+    """Fields of each CSV record (one record per value)."""
+    return records.map(lambda r: next(csv.reader([r]), []) if r is not None else None)
+
+
+@F.pandas_udf("array<string>")
+def header_names(headers: pd.Series) -> pd.Series:
+    """Cleaned column names of each header."""
+    return headers.map(lambda h: clean_headers(list(h)))
+
+
+@F.pandas_udf("array<string>")
+def fit_record(values: pd.Series, width: pd.Series) -> pd.Series:
+    """Pad or cut a record to the header width; missing-value tokens become null."""
+    def fit(v, w):
+        v = list(v)[: int(w)]
+        v = v + [None] * (int(w) - len(v))
+        return [None if x is None or x in MISSING_TOKENS else x for x in v]
+    return pd.Series([fit(v, w) for v, w in zip(values, width)])
+
+
+def csv_lines(files: DataFrame, bucket_lines: int = BUCKET_LINES) -> DataFrame:
+    """(file_id, line_no, line, bucket, q): one row per line, q = quote parity of the line."""
+    text = F.regexp_replace(F.decode(F.col("content"), "UTF-8"), "^\\ufeff", "")
+    lines = files.select("file_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
+    return lines.select("file_id", F.col("line_no").cast("long"), "line",
+                        F.floor(F.col("line_no") / bucket_lines).alias("bucket"), (quotes % 2).alias("q"))
+
+
+def _bucket_prefix(per_bucket: DataFrame, column: str, out: str) -> DataFrame:
+    before = Window.partitionBy("file_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return per_bucket.select("file_id", "bucket", F.coalesce(F.sum(column).over(before), F.lit(0)).alias(out))
+
+
+def csv_records(files: DataFrame, bucket_lines: int = BUCKET_LINES) -> DataFrame:
+    """(file_id, rid, record): non-blank records in file order, rid from 0 (the header)."""
+    lines = csv_lines(files, bucket_lines).checkpoint(eager=True)
+    in_bucket = Window.partitionBy("file_id", "bucket").orderBy("line_no")
+    parity_in = F.coalesce(F.sum("q").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = _bucket_prefix(lines.groupBy("file_id", "bucket").agg(F.sum("q").alias("_q")), "_q", "_p")
+    marked = lines.join(starts, ["file_id", "bucket"]).withColumn(
+        "start", ((F.col("_p") + parity_in) % 2) == 0).withColumn(
+        "blank", F.col("start") & F.col("line").isin("", "\r"))
+    marked = marked.withColumn("opens", F.col("start") & ~F.col("blank")).checkpoint(eager=True)
+    offsets = _bucket_prefix(marked.groupBy("file_id", "bucket").agg(
+        F.sum(F.col("opens").cast("long")).alias("_n")), "_n", "_off")
+    running = F.sum(F.col("opens").cast("long")).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+    numbered = (marked.join(offsets, ["file_id", "bucket"]).where(~F.col("blank"))
+                .withColumn("rid", F.col("_off") + running - 1))
+    grouped = numbered.groupBy("file_id", "rid").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_l"))
+    record = F.regexp_replace(F.array_join(F.transform("_l", lambda x: x["line"]), "\n"), "\r$", "")
+    return grouped.select("file_id", "rid", record.alias("record"))
+
+
+def decode_large_csv(files: DataFrame, bucket_lines: int = BUCKET_LINES) -> DataFrame:
+    """Row records (as the whole-file decoder gives them) of large CSV files."""
+    records = csv_records(files, bucket_lines).withColumn("fields", parse_records("record"))
+    heads = records.where(F.col("rid") == 0).select(
+        "file_id", F.col("fields").alias("headers"), F.size("fields").alias("width"))
+    head_rows = heads.select("file_id", F.lit(None).cast("string").alias("sheet"), F.lit(None).cast("int").alias("sheet_pos"),
+                             F.lit(HEADER_ROW).cast("long").alias("row_idx"), F.col("headers").alias("values"),
+                             header_names("headers").alias("names"))
+    data = records.where(F.col("rid") > 0).join(heads.select("file_id", "width"), "file_id").select(
+        "file_id", F.lit(None).cast("string").alias("sheet"), F.lit(None).cast("int").alias("sheet_pos"),
+        (F.col("rid") - 1).alias("row_idx"), fit_record("fields", "width").alias("values"),
+        F.lit(None).cast("array<string>").alias("names"))
+    return head_rows.unionByName(data)
+
+
+ship_by_value(sys.modules[__name__], decoders)

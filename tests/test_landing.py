@@ -135,3 +135,19 @@ def test_remote_folder_scan(spark):
                                  ("local", "DataRaw/z.csv", b"a\n")])
     got = {tuple(r) for r in lf.remote_folder_scan(landing).collect()}
     assert got == {(0, "x.csv", "x", True), (1, "Y.CSV", "Y", False), (2, "w.xlsx", None, False)}
+
+
+def test_large_csv_path_matches_whole_file_decoding(spark, sf01):
+    # Made-up export with quoted line breaks spread across line buckets, CRLF endings, a BOM and blank lines.
+    tricky = ('\ufeffId,Note,Fee\r\n'
+              + "".join(f'A{i},"line one\r\nline ""two""\r\n, three",{i}\r\n' for i in range(7))
+              + "\r\n\r\nB,,NA\r\nC\r\nD,\"x\ny\",1,extra\n")
+    landing = spark.read.parquet(f"{sf01}/landing_files.parquet").unionByName(
+        landing_df(spark, [("local", "DataRaw/tricky.csv", tricky.encode())]).withColumn("file_id", F.lit(10_000).cast("long")))
+    cols = ["file_id", "sheet", "sheet_pos", "row_idx", "values", "names"]
+    whole = {tuple(map(str, r)) for r in lf.decode(landing).select(*cols).collect()}
+    split = {tuple(map(str, r)) for r in lf.decode(landing, large_csv_bytes=0, bucket_lines=3).select(*cols).collect()}
+    assert whole == split and any(r[0] == "10000" for r in whole)
+    cells_whole = {tuple(r) for r in lf.decode(landing, cells=True).collect()}
+    cells_split = {tuple(r) for r in lf.decode(landing, cells=True, large_csv_bytes=0, bucket_lines=3).collect()}
+    assert cells_whole == cells_split
