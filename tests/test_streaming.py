@@ -61,3 +61,27 @@ def test_upsert_independent_of_batches_and_replay(spark, sf01, tmp_dir):
     a = as_bag(one.current().select(*cols).collect())
     assert a == as_bag(many.current().select(*cols).collect())
     assert len(a) == lines.select("id_compromis").distinct().count()
+
+
+def test_landing_stream_restart_matches_batch_ingest(spark, sf01, tmp_dir):
+    import os
+    from courtier.plans import ingest
+    from courtier.streaming import landing
+    table = pq.read_table(f"{sf01}/landing_files.parquet")
+    src = f"{tmp_dir}/listing"
+    os.makedirs(src)
+    half = table.num_rows // 2
+    # The listing arrives in two parts, the later one after a stop.
+    pq.write_table(table.slice(half), f"{src}/part-000.parquet")
+    wh, stage, cp = f"{tmp_dir}/wh", f"{tmp_dir}/stage", f"{tmp_dir}/cp"
+    q = landing.start_landing_ingest(landing.landing_stream(spark, src), wh, stage, cp)
+    q.awaitTermination()
+    pq.write_table(table.slice(0, half), f"{src}/part-001.parquet")
+    q = landing.start_landing_ingest(landing.landing_stream(spark, src), wh, stage, cp)
+    q.awaitTermination()
+    got = {(r[0], r[1], r[2], tuple(r[3])) for r in landing.winners(spark, wh).collect()}
+    batch = ingest.ingest_sources(spark.read.parquet(f"{sf01}/landing_files.parquet"), f"{tmp_dir}/wh2", f"{tmp_dir}/s2")
+    want = {(r[0], r[1], r[2], tuple(r[3])) for r in batch.collect()}
+    assert got == want
+    manifest = spark.read.json(f"{wh}/_manifest")
+    assert manifest.count() == spark.read.json(f"{tmp_dir}/wh2/_manifest").count()
