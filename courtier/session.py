@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library relies on.  Adaptive execution coalesces
 # small shuffles and splits skewed join partitions at run time; streaming
@@ -59,7 +59,10 @@ def shared_dir(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make DataFrame.checkpoint() write below the shared folder."""
     path = shared_dir(spark)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect reads spark.checkpoint.dir itself
+        return path
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path
@@ -68,3 +71,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder name under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/courtier/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Cores the session can use (shuffle partitions when no SparkContext is reachable)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # Spark Connect sessions have no SparkContext
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def spread_if_narrow(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Deal a DataFrame with fewer partitions than cores over all cores.
+
+    Large inputs already have many partitions and are returned unchanged; so
+    is any DataFrame whose partition count cannot be read.
+    """
+    cores = parallelism(df.sparkSession)
+    try:
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:
+        return df
+    if not narrow:
+        return df
+    return df.repartition(cores, key) if key else df.repartition(cores)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtier.session import spread_if_narrow
+
 ORDER = "_order"
 
 AGENT_ROSTER = "agent_roster"
@@ -44,11 +46,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, ordered: bool = Fa
     df = spark.read.parquet(table_path(data_dir, name))
     if ordered:
         df = with_file_order(df)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return spread_if_narrow(df) if spread else df
 
 
 def data_columns(df: DataFrame) -> list[str]:
