@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtier.session import ensure_checkpoint_dir
+
 FEATURES = ["fees_0_6", "compromises_0_6", "months_obs"]
 TERMS = ["intercept", *FEATURES]
 MIN_AGENTS = 200
@@ -89,8 +91,10 @@ def stratified_split(frame: DataFrame, counts: dict[int, int] | None = None, tes
     counts = counts if counts is not None else class_counts(frame)
     quota = test_quotas(counts, test_size)
     h = F.xxhash64(F.lit(seed), F.col("agent_id"))
+    # Two passes read the hashed ids (bucket sizes, then ranks): checkpoint them once.
+    ensure_checkpoint_dir(frame.sparkSession)
     hashed = frame.select("agent_id", "churned", h.alias("_h"),
-                          F.shiftright(h, 64 - bucket_bits).alias("_b"))
+                          F.shiftright(h, 64 - bucket_bits).alias("_b")).checkpoint(eager=True)
     sizes = hashed.groupBy("churned", "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("churned").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("churned", "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
