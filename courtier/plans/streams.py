@@ -54,11 +54,16 @@ def yearly_bounds(lines: DataFrame) -> list[tuple]:
 
 
 def deal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current line per agreement id, merging the export batch by batch (one per export year)."""
+    """Current line per agreement id: the whole export merged into a fresh store as one batch.
+
+    One merge is a single pass over the lines; later export batches merge
+    into the same store with ``DealUpsertStore.merge`` (or ``apply_batches``),
+    and the result does not depend on how the lines were split.
+    """
     ensure_checkpoint_dir(spark)
     store = deals.DealUpsertStore(spark, f"{new_run_dir(spark, 'deal-upsert')}/current")
     lines = read_table(spark, data_dir, DEAL_EXPORT, ordered=True)
-    apply_batches(store, lines, yearly_bounds(lines))
+    store.merge(lines, 0)
     return store.current().select(*data_columns(lines))
 
 
