@@ -122,45 +122,59 @@ def resolve_aliases(spark: SparkSession, tables: dict[str, list[str]],
     return spark.createDataFrame(rows, "table string, field string, column string")
 
 
-def _agents_rule_score(columns: list[str]) -> int:
-    score = 0
-    if any(c in ("email", "mail") for c in columns):
-        score += 3
-    if any("depart" in c for c in columns):
-        score += 1
-    return score
+def _any_name(pattern_parts: list[str]):
+    return lambda c: reduce(lambda acc, part: acc | c.contains(part), pattern_parts[1:], c.contains(pattern_parts[0]))
 
 
-def _deals_rule_score(columns: list[str]) -> int:
-    score = 0
-    if any(("comprom" in c) or ("signed" in c) or ("date_signature" in c) for c in columns):
-        score += 3
-    if any(("honor" in c) or ("fees" in c) or ("ca" in c) for c in columns):
-        score += 2
-    return score
+def agents_score(summary: DataFrame, size_bonus_rows: int = 100) -> DataFrame:
+    """Agents-role score per (table, rows, cols) row: exact email/mail +3, 'depart' +1, size +1."""
+    email = F.arrays_overlap("cols", F.array(F.lit("email"), F.lit("mail")))
+    depart = F.exists("cols", _any_name(["depart"]))
+    return _choose(summary, F.when(email, 3).otherwise(0) + F.when(depart, 1).otherwise(0), size_bonus_rows)
 
 
-def _score_tables(tables: dict[str, DataFrame], rule, size_bonus_rows: int = 100) -> DataFrame:
+def deals_score(summary: DataFrame, size_bonus_rows: int = 100) -> DataFrame:
+    """Deals-role score: signing-date column +3, fee column +2 ('ca' as a bare substring), size +1."""
+    signed = F.exists("cols", _any_name(["comprom", "signed", "date_signature"]))
+    fees = F.exists("cols", _any_name(["honor", "fees", "ca"]))
+    return _choose(summary, F.when(signed, 3).otherwise(0) + F.when(fees, 2).otherwise(0), size_bonus_rows)
+
+
+def _choose(summary: DataFrame, rule, size_bonus_rows: int) -> DataFrame:
+    score = (rule + F.when(F.col("rows") > size_bonus_rows, 1).otherwise(0)).cast("int")
+    scored = summary.select("table", score.alias("score"))
+    # One row per table: ranking the candidates in one window is bounded by the table count.
+    best = Window.orderBy(F.desc("score"), F.asc("table"))
+    return scored.withColumn("chosen", F.row_number().over(best) == 1)
+
+
+def table_summary(tables: dict[str, DataFrame], size_bonus_rows: int = 100) -> DataFrame:
+    """(table, rows, cols) of in-memory tables; rows are counted only up to size_bonus_rows + 1."""
     if not tables:
         raise RuntimeError("no tables to choose from: the warehouse is empty")
-    # Only "more than 100 rows" matters, so each scan stops after 101 rows.
-    parts = [df.select(*data_columns(df)).limit(size_bonus_rows + 1).agg(F.count(F.lit(1)).alias("n"))
-             .select(F.lit(name).alias("table"), F.lit(rule(data_columns(df))).alias("rule"), "n")
+    parts = [df.select(*data_columns(df)).limit(size_bonus_rows + 1).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias("table"), "rows", F.array(*[F.lit(c) for c in data_columns(df)])
+                     .cast("array<string>").alias("cols"))
              for name, df in sorted(tables.items())]
-    scored = reduce(DataFrame.unionByName, parts).select(
-        "table", (F.col("rule") + F.when(F.col("n") > size_bonus_rows, 1).otherwise(0)).cast("int").alias("score"))
-    best = Window.orderBy(F.desc("score"), F.asc("table"))
-    return scored.withColumn("chosen", F.row_number().over(best) == 1)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _require_rows(summary: DataFrame) -> DataFrame:
+    if summary.limit(1).count() == 0:
+        raise RuntimeError("no tables to choose from: the warehouse is empty")
+    return summary
 
 
-def pick_agents_table(tables: dict[str, DataFrame]) -> DataFrame:
-    """Score tables for the agents role: exact email/mail +3, 'depart' +1, >100 rows +1."""
-    return _score_tables(tables, _agents_rule_score)
+def pick_agents_table(tables: dict[str, DataFrame] | DataFrame) -> DataFrame:
+    """Score tables for the agents role; ``tables`` is a dict of tables or a (table, rows, cols) summary."""
+    summary = tables if isinstance(tables, DataFrame) else table_summary(tables)
+    return agents_score(_require_rows(summary))
 
 
-def pick_deals_table(tables: dict[str, DataFrame]) -> DataFrame:
-    """Score tables for the deals role: signing date +3, fees +2, >100 rows +1."""
-    return _score_tables(tables, _deals_rule_score)
+def pick_deals_table(tables: dict[str, DataFrame] | DataFrame) -> DataFrame:
+    """Score tables for the deals role; ``tables`` is a dict of tables or a (table, rows, cols) summary."""
+    summary = tables if isinstance(tables, DataFrame) else table_summary(tables)
+    return deals_score(_require_rows(summary))
 
 
 def chosen_table(scores: DataFrame) -> str:

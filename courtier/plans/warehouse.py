@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtier.operators import conform, marts
 from courtier.plans.churn import run_churn
-from courtier.session import new_run_dir
+from courtier.session import ensure_checkpoint_dir, new_run_dir
 from courtier.sources.exports import AGENT_ROSTER, DEAL_EXPORT, MANDATE_EXPORT, ORDER, read_table
 from courtier.sources.warehouse import load_table, load_warehouse, store_table, warehouse_summary
 
@@ -20,6 +20,25 @@ def export_tables(spark: SparkSession, data_dir: str, ordered: bool = False) ->
     return {name: read_table(spark, data_dir, name, ordered) for name in EXPORTS}
 
 
+def _pick_sql(rules: str) -> str:
+    counts = " UNION ALL ".join(f"SELECT '{t}' AS t, count(*) AS n FROM {t}" for t in EXPORTS)
+    names = ", ".join(f"'{t}'" for t in EXPORTS)
+    return f"""
+WITH cols AS (SELECT table_name AS t, column_name AS c FROM information_schema.columns WHERE table_name IN ({names})),
+     sizes AS ({counts}),
+     scored AS (SELECT s.t, CAST({rules} + CASE WHEN max(s.n) > 100 THEN 1 ELSE 0 END AS INTEGER) AS score
+                FROM sizes s JOIN cols ON cols.t = s.t GROUP BY s.t)
+SELECT t AS "table", score, row_number() OVER (ORDER BY score DESC, t) = 1 AS chosen FROM scored
+"""
+
+
+PICK_AGENTS_TABLE_SQL = _pick_sql("CASE WHEN bool_or(c IN ('email', 'mail')) THEN 3 ELSE 0 END "
+                                  "+ CASE WHEN bool_or(c LIKE '%depart%') THEN 1 ELSE 0 END")
+PICK_DEALS_TABLE_SQL = _pick_sql("CASE WHEN bool_or(c LIKE '%comprom%' OR c LIKE '%signed%' OR c LIKE '%date_signature%') "
+                                 "THEN 3 ELSE 0 END + CASE WHEN bool_or(c LIKE '%honor%' OR c LIKE '%fees%' OR c LIKE '%ca%') "
+                                 "THEN 2 ELSE 0 END")
+
+
 def pick_agents_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agents-role scores of the three export tables."""
     return conform.pick_agents_table(export_tables(spark, data_dir))
@@ -57,7 +76,7 @@ def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_marts_job(tables: dict[str, DataFrame], mart_dir: str, agents_table: str | None = None,
-                    deals_table: str | None = None, seed: int = 42) -> DataFrame:
+                    deals_table: str | None = None, seed: int = 42, summary: DataFrame | None = None) -> DataFrame:
     """Warehouse tables to dim_agent, fact_deal and the three marts.
 
     ``tables`` must carry ``_order``.  The agents and deals tables are chosen
@@ -69,8 +88,9 @@ def build_marts_job(tables: dict[str, DataFrame], mart_dir: str, agents_table: s
     if not tables:
         raise RuntimeError("no tables to choose from: the warehouse is empty")
     spark = next(iter(tables.values())).sparkSession
-    agents_name = agents_table or conform.chosen_table(conform.pick_agents_table(tables))
-    deals_name = deals_table or conform.chosen_table(conform.pick_deals_table(tables))
+    candidates = summary if summary is not None else conform.table_summary(tables)
+    agents_name = agents_table or conform.chosen_table(conform.pick_agents_table(candidates))
+    deals_name = deals_table or conform.chosen_table(conform.pick_deals_table(candidates))
     out = mart_dir.rstrip("/")
     conform.dim_agent(tables[agents_name]).write.mode("overwrite").parquet(f"{out}/dim_agent")
     fact = conform.fact_deal(tables[deals_name], keep=(ORDER,))
@@ -94,5 +114,11 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_marts_from_warehouse(spark: SparkSession, warehouse_dir: str, mart_dir: str, **kwargs) -> DataFrame:
-    """Build the marts from every table of a stored warehouse."""
-    return build_marts_job(load_warehouse(spark, warehouse_dir, ordered=True), mart_dir, **kwargs)
+    """Build the marts from every table of a stored warehouse.
+
+    The candidates are scored from one metadata-only count over all stored
+    tables, however many there are.
+    """
+    ensure_checkpoint_dir(spark)
+    summary = warehouse_summary(spark, warehouse_dir).checkpoint(eager=True)
+    return build_marts_job(load_warehouse(spark, warehouse_dir, ordered=True), mart_dir, summary=summary, **kwargs)
