@@ -59,7 +59,7 @@ def test_export_and_report(spark, sf01):
     kpi = reports.kpi_totals(exports.facts(spark, sf01)).first()
     assert (row["fees_ht"], row["compromises"], row["deeds"], row["formatted"]) == tuple(kpi)
     assert row["series_points"] == 3 * got["funnel"] and row["top_agents"] == 50
-    page = spark.read.text(f"{run}/reports/pilotage_html").first()["value"]
+    page = spark.read.text(f"{run}/reports/network_report_html").first()["value"]
     assert "2025-01-01T00:00:00" in page and kpi["formatted"] in page
 
 
