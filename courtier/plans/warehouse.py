@@ -16,8 +16,14 @@ MART_TABLES = ("dim_agent", "fact_deal", "mart_agent_month", "mart_funnel", "mar
 MEMBERSHIP = "_churn_membership"
 
 
-def export_tables(spark: SparkSession, data_dir: str, ordered: bool = False) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name, ordered) for name in EXPORTS}
+def export_tables(spark: SparkSession, data_dir: str, ordered: bool = False,
+                  spread: bool = True) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name, ordered, spread) for name in EXPORTS}
+
+
+def export_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(table, rows, cols) of the exports, counted on plain scans (a limit stops each scan early)."""
+    return conform.table_summary(export_tables(spark, data_dir, spread=False))
 
 
 def _pick_sql(rules: str) -> str:
@@ -41,12 +47,12 @@ PICK_DEALS_TABLE_SQL = _pick_sql("CASE WHEN bool_or(c LIKE '%comprom%' OR c LIKE
 
 def pick_agents_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agents-role scores of the three export tables."""
-    return conform.pick_agents_table(export_tables(spark, data_dir))
+    return conform.pick_agents_table(export_summary(spark, data_dir))
 
 
 def pick_deals_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deals-role scores of the three export tables."""
-    return conform.pick_deals_table(export_tables(spark, data_dir))
+    return conform.pick_deals_table(export_summary(spark, data_dir))
 
 
 def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +116,8 @@ def build_marts_job(tables: dict[str, DataFrame], mart_dir: str, agents_table: s
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts from the three exports, as a warehouse, into a fresh folder."""
-    return build_marts_job(export_tables(spark, data_dir, ordered=True), f"{new_run_dir(spark, 'marts')}/marts")
+    return build_marts_job(export_tables(spark, data_dir, ordered=True), f"{new_run_dir(spark, 'marts')}/marts",
+                           summary=export_summary(spark, data_dir))
 
 
 def build_marts_from_warehouse(spark: SparkSession, warehouse_dir: str, mart_dir: str, **kwargs) -> DataFrame:
