@@ -71,3 +71,12 @@ def test_first_in_file_order_across_files(spark):
         want = sorted(v for v, o in sorted(rows, key=lambda x: x[1])[:n])
         assert got == want
     assert [r["v"] for r in head_rows(df, 5).orderBy("pos").collect()] == ["a-0", "a-1", "a-2", "b-0", "b-1"]
+
+
+def test_table_names_with_glob_characters(spark, tmp_dir):
+    df = spark.range(3).selectExpr("cast(id as string) as a")
+    for name in ("Ventes [2024]", "plan {a,b}", "x*y?"):
+        store_table(df, tmp_dir, name)
+        assert load_table(spark, tmp_dir, name).count() == 3
+    got = {r["table"]: r["rows"] for r in warehouse_summary(spark, tmp_dir).collect()}
+    assert got == {"Ventes [2024]": 3, "plan {a,b}": 3, "x*y?": 3}
