@@ -55,6 +55,31 @@ def pick_deals_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.pick_deals_table(export_summary(spark, data_dir))
 
 
+def _clean_sql(x: str) -> str:
+    folded = f"lower(trim(strip_accents({x})))"
+    return f"regexp_replace(regexp_replace({folded}, '[\\s\\-/]+', '_', 'g'), '[^a-z0-9_]', '', 'g')"
+
+
+def _resolve_aliases_sql() -> str:
+    from courtier.operators.semantic import FIELD_ALIASES, RESOLVED_FIELDS
+    fields = ", ".join(f"('{f}', {i}, '{a}')" for f in RESOLVED_FIELDS for i, a in enumerate(FIELD_ALIASES[f]))
+    pairs = ", ".join(f"('{t}', '{f}')" for t in EXPORTS for f in RESOLVED_FIELDS)
+    names = ", ".join(f"'{t}'" for t in EXPORTS)
+    return f"""
+WITH fields(field, pos, alias) AS (VALUES {fields}),
+     pairs(t, field) AS (VALUES {pairs}),
+     cols AS (SELECT table_name AS t, column_name AS c, ordinal_position AS o, {_clean_sql('column_name')} AS k
+              FROM information_schema.columns WHERE table_name IN ({names})),
+     best AS (SELECT cols.t, f.field, arg_min(cols.c, f.pos * 100000 + cols.o) AS c
+              FROM fields f JOIN cols ON {_clean_sql('f.alias')} = cols.k GROUP BY cols.t, f.field)
+SELECT p.t AS "table", p.field, b.c AS "column" FROM pairs p LEFT JOIN best b ON b.t = p.t AND b.field = p.field
+"""
+
+
+# Column bound to each canonical field in each export, by the earliest matching alias.
+RESOLVE_ALIASES_SQL = _resolve_aliases_sql()
+
+
 def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column bound to each canonical field in each export table."""
     return conform.resolve_aliases(spark, {n: df.columns for n, df in export_tables(spark, data_dir).items()})
