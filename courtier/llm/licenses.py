@@ -1,7 +1,7 @@
 """Licence notices found by the positions of their rare words.
 
 Every document is read once for the words that licence notices are made of.  For
-each notice its rarest word in the corpus is looked up; where the other words
+each notice the rarest word of its key phrase is looked up; where the other words
 stand at the right distances, and the notice's key phrase is complete, the
 notice is there.
 """
@@ -72,7 +72,7 @@ def find_licenses(docs: DataFrame, text: str = "text", id_col: str = "doc_id", n
     table = spark.range(1).select(F.inline(F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(
         ("notice", "label", "named", "word", "place", "key"), row)]) for row in index])))
     table = table.withColumn("idf", F.log((F.lit(total) + 1.0) / (1 - rarity[F.col("word")])) + 0.01)
-    notice = table.groupBy("notice").agg(F.max_by("word", "idf").alias("rarest"), F.sum("idf").alias("weight"),
+    notice = table.groupBy("notice").agg(F.max_by("word", F.when(F.col("key"), F.col("idf"))).alias("rarest"), F.sum("idf").alias("weight"),
                                          F.sum(F.col("key").cast("int")).alias("keys"))
     table = table.join(notice, "notice")
     rarest = [r[0] for r in table.select("rarest").distinct().collect()]
