@@ -49,11 +49,19 @@ def pad_department(c) -> Column:
 
 
 def number_to_text(c) -> Column:
-    """Render a double as id/code text: whole values without '.0' or exponent."""
+    """Render a double as id/code text: its shortest decimal, without exponent; whole values without '.0'."""
     x = _col(c)
     whole = (x == F.floor(x)) & (F.abs(x) < F.lit(9.2e18))
+    # Spark prints very large and very small values as d.dddE<n>: move the point by hand.
+    shown = F.abs(x).cast("string")
+    digits = F.rtrim(F.replace(F.substring_index(shown, "E", 1), F.lit("."), F.lit("")), F.lit("0"))
+    point = F.substring_index(shown, "E", -1).cast("int") + 1
+    moved = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+             .when(point >= F.length(digits), F.rpad(digits, point, "0"))
+             .otherwise(F.concat(F.left(digits, point), F.lit("."), F.substr(digits, point + 1))))
     return (F.when(x.isNull() | F.isnan(x), F.lit(None).cast("string"))
             .when(whole, x.cast("bigint").cast("string"))
+            .when(shown.contains("E"), F.concat(F.when(x < 0, "-").otherwise(""), moved))
             .otherwise(x.cast("string")))
 
 

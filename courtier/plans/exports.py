@@ -19,7 +19,7 @@ from courtier.functions.text import pad_department as pad_department_col
 from courtier.operators import approx, churn, conform, marts, quality, reports, upsert
 from courtier.plans import sql_expressions as sx
 from courtier.session import new_run_dir
-from courtier.sources.exports import AGENT_ROSTER, DEAL_EXPORT, MANDATE_EXPORT, ORDER, read_table
+from courtier.sources.exports import AGENT_ROSTER, DEAL_EXPORT, MANDATE_EXPORT, ORDER, read_table, in_file_order
 
 # ---------------------------------------------------------------- loaders
 
@@ -53,11 +53,11 @@ def agent_month_df(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_mart(spark: SparkSession, df: DataFrame, name: str, order: bool = False) -> DataFrame:
     """Write ``df`` as mart table ``name`` in a fresh folder and read it back.
 
-    With ``order`` the rows are written sorted by file order within each
-    task, and the stored table keeps the hidden ``_order`` column.
+    With ``order`` the rows are stored in file order, and the table keeps the
+    hidden ``_order`` column.
     """
     path = f"{new_run_dir(spark, name)}/{name}"
-    (df.sortWithinPartitions(ORDER) if order else df).write.mode("overwrite").parquet(path)
+    (in_file_order(df) if order else df).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -424,9 +424,9 @@ WHERE _w = 1
 """
 
 
-def current_deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current line per agreement id (with ``_order``), merged in one pass."""
-    return upsert.latest_per_key(raw_deals(spark, data_dir))
+def current_deals(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """``columns`` of the current line of each agreement id (with ``_order``), merged in one pass."""
+    return upsert.latest_per_key(raw_deals(spark, data_dir).select(upsert.KEY, "exported_at", ORDER, *columns))
 
 
 def current_deal_funnel_df(current: DataFrame) -> DataFrame:
@@ -438,7 +438,8 @@ CURRENT_DEAL_FUNNEL_SQL = MONTHLY_FUNNEL_SQL.replace("FROM deal_export", f"FROM
 
 def current_deal_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly funnel over current agreements, re-exports merged."""
-    return current_deal_funnel_df(current_deals(spark, data_dir))
+    return current_deal_funnel_df(current_deals(
+        spark, data_dir, ["id_conseiller", "date_compromis", "date_acte", "honoraires_ht"]))
 
 
 
@@ -464,7 +465,7 @@ def mandate_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of listing mandates that led to a signed agreement, per mandate month and type."""
     from courtier.operators import mandates
     return mandates.mandate_conversion(mandates.current_mandates(raw_mandates(spark, data_dir)),
-                                       current_deals(spark, data_dir))
+                                       current_deals(spark, data_dir, ["id_mandat", "date_compromis"]))
 
 
 ZONE_FUNNEL_SQL = f"""

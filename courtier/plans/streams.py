@@ -6,6 +6,8 @@ keeps the stream's progress.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,6 @@ def apply_batches(store: deals.DealUpsertStore, lines: DataFrame, bounds: list[t
 
 def yearly_bounds(lines: DataFrame) -> list[tuple]:
     """``[1 Jan y, 1 Jan y+1)`` ranges covering every export year of ``lines``."""
-    import datetime as dt
     span = lines.agg(F.min("exported_at").alias("lo"), F.max("exported_at").alias("hi")).first()
     if span["lo"] is None:
         return []
@@ -54,16 +55,14 @@ def yearly_bounds(lines: DataFrame) -> list[tuple]:
 
 
 def deal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current line per agreement id: the whole export merged into a fresh store as one batch.
+    """Current line per agreement id: the export's years merged one after the other into a fresh store.
 
-    One merge is a single pass over the lines; later export batches merge
-    into the same store with ``DealUpsertStore.merge`` (or ``apply_batches``),
-    and the result does not depend on how the lines were split.
+    The result does not depend on how the lines were split into batches.
     """
     ensure_checkpoint_dir(spark)
     store = deals.DealUpsertStore(spark, f"{new_run_dir(spark, 'deal-upsert')}/current")
     lines = read_table(spark, data_dir, DEAL_EXPORT, ordered=True)
-    store.merge(lines, 0)
+    apply_batches(store, lines, yearly_bounds(lines) or [(dt.datetime.min, dt.datetime.max)])
     return store.current().select(*data_columns(lines))
 
 

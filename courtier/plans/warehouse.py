@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtier.operators import conform, marts
 from courtier.plans.churn import run_churn
 from courtier.session import ensure_checkpoint_dir, new_run_dir
-from courtier.sources.exports import AGENT_ROSTER, DEAL_EXPORT, MANDATE_EXPORT, ORDER, read_table
+from courtier.sources.exports import AGENT_ROSTER, DEAL_EXPORT, MANDATE_EXPORT, ORDER, in_file_order, read_table
 from courtier.sources.warehouse import load_table, load_warehouse, store_table, warehouse_summary
 
 EXPORTS = (AGENT_ROSTER, DEAL_EXPORT, MANDATE_EXPORT)
@@ -86,8 +86,8 @@ def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_exports(spark: SparkSession, data_dir: str, warehouse_dir: str) -> None:
-    for name, df in export_tables(spark, data_dir).items():
-        store_table(df, warehouse_dir, name)
+    for name, df in export_tables(spark, data_dir, ordered=True, spread=False).items():
+        store_table(in_file_order(df), warehouse_dir, name)
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,11 +107,13 @@ def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_marts_job(tables: dict[str, DataFrame], mart_dir: str, agents_table: str | None = None,
-                    deals_table: str | None = None, seed: int = 42, summary: DataFrame | None = None) -> DataFrame:
+                    deals_table: str | None = None, seed: int = 42, summary: DataFrame | None = None,
+                    aliases: dict[str, list[str]] | None = None, day_first: bool = False) -> DataFrame:
     """Warehouse tables to dim_agent, fact_deal and the three marts.
 
     ``tables`` must carry ``_order``.  The agents and deals tables are chosen
-    by score unless named.  Each output replaces its earlier version, so a
+    by score unless named; ``aliases`` replaces the column names looked for, and
+    ``day_first`` reads 3/4/2024 as 3 April.  Each output replaces its earlier version, so a
     rerun after a stop overwrites partial outputs.  Later steps read the
     stored dimension and fact back rather than recomputing them.  fact_deal
     keeps its file order in the hidden ``_order`` column.
@@ -123,9 +125,9 @@ def build_marts_job(tables: dict[str, DataFrame], mart_dir: str, agents_table: s
     agents_name = agents_table or conform.chosen_table(conform.pick_agents_table(candidates))
     deals_name = deals_table or conform.chosen_table(conform.pick_deals_table(candidates))
     out = mart_dir.rstrip("/")
-    conform.dim_agent(tables[agents_name]).write.mode("overwrite").parquet(f"{out}/dim_agent")
-    fact = conform.fact_deal(tables[deals_name], keep=(ORDER,))
-    fact.sortWithinPartitions(ORDER).write.mode("overwrite").parquet(f"{out}/fact_deal")
+    conform.dim_agent(tables[agents_name], aliases, day_first).write.mode("overwrite").parquet(f"{out}/dim_agent")
+    fact = conform.fact_deal(tables[deals_name], aliases, day_first, keep=(ORDER,))
+    in_file_order(fact).write.mode("overwrite").parquet(f"{out}/fact_deal")
     dim = spark.read.parquet(f"{out}/dim_agent")
     facts = spark.read.parquet(f"{out}/fact_deal")
     marts.agent_month(marts.agent_month_rollup(facts), dim).write.mode("overwrite").parquet(f"{out}/mart_agent_month")

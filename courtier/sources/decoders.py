@@ -17,10 +17,12 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import math
 import re
 import sys
 import zipfile
+from decimal import Decimal
 from xml.etree import ElementTree
 
 from courtier.functions import naming
@@ -42,28 +44,38 @@ MISSING_TOKENS = frozenset([
 
 
 def decode_csv(content: bytes):
-    """The one table of a CSV file: header first, quotes and missing tokens honoured."""
-    text = content.decode("utf-8")
-    if text.startswith("\ufeff"):
-        text = text[1:]
-    records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
-    if not records:
+    """The one table of a CSV file: header first, quotes and missing tokens honoured.
+
+    The file is read through once to be sure that all of it can be read, then
+    again row by row, so only its bytes are held, whatever its size.
+    """
+    csv.field_size_limit(2 ** 31 - 1)
+
+    def records():
+        return filter(None, csv.reader(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="")))
+
+    headers = next(records(), None)
+    if headers is None:
         return []
-    headers = records[0]
     width = len(headers)
-    rows = []
-    for rec in records[1:]:
-        rec = rec[:width] + [None] * (width - len(rec))
-        rows.append([None if v is None or v in MISSING_TOKENS else v for v in rec])
-    return [(None, None, headers, rows)]
+    for _ in records():
+        pass
+
+    def rows():
+        for rec in itertools.islice(records(), 1, None):
+            rec = rec[:width] + [None] * (width - len(rec))
+            yield [None if v is None or v in MISSING_TOKENS else v for v in rec]
+
+    return [(None, None, headers, rows())]
 
 
 def number_text(v) -> str:
-    """Shortest decimal text of a number; whole values without a fraction."""
+    """Shortest decimal text of a number, without exponent; whole values without a fraction."""
     x = float(v)
-    if math.isfinite(x) and x == math.floor(x) and abs(x) < 1e16:
-        return str(int(x))
-    return repr(x)
+    if not math.isfinite(x):
+        return repr(x)
+    text = format(Decimal(repr(x)), "f")
+    return (text[:-2] if text.endswith(".0") else text) if x else "0"
 
 
 _CELL_REF = re.compile(r"^([A-Za-z]+)")
@@ -182,11 +194,9 @@ DECODERS = {"csv": decode_csv, "xlsx": decode_xlsx, "parquet": decode_parquet}
 
 
 def decode_tables(kind: str, content: bytes):
-    """(sheet, sheet_pos, headers, {row_idx: values}) for each table of a file."""
-    out = []
-    for sheet, pos, headers, rows in DECODERS[kind](content):
-        out.append((sheet, pos, headers, rows if isinstance(rows, dict) else dict(enumerate(rows))))
-    return out
+    """(sheet, sheet_pos, headers, rows) for each table of a file; rows yields (row_idx, values)."""
+    return [(sheet, pos, headers, iter(rows.items()) if isinstance(rows, dict) else enumerate(rows))
+            for sheet, pos, headers, rows in DECODERS[kind](content)]
 
 
 def _files(batches):
@@ -195,43 +205,50 @@ def _files(batches):
             try:
                 yield int(file_id), decode_tables(kind, bytes(content)), None
             except Exception as exc:  # an unreadable file is reported, not fatal
-                yield int(file_id), None, f"{type(exc).__name__}: {exc}"[:500]
+                yield int(file_id), None, f"{type(exc).__name__}: {exc}"
 
 
-def _frames(records, columns, dtypes, chunk=50_000):
+def _frames(records, columns, dtypes, chunk=10_000):
+    """Frames of at most ``chunk`` records, taken one after the other from an iterator."""
     import pandas as pd
 
-    for start in range(0, len(records), chunk):
-        yield pd.DataFrame.from_records(records[start:start + chunk], columns=columns).astype(dtypes)
+    while part := list(itertools.islice(records, chunk)):
+        yield pd.DataFrame.from_records(part, columns=columns).astype(dtypes)
 
 
 def rows_partition(batches):
     """mapInPandas body: (file_id, kind, content) to row records."""
     columns = ["file_id", "sheet", "sheet_pos", "row_idx", "values", "names"]
     dtypes = {"file_id": "int64", "row_idx": "int64", "sheet_pos": "Int32"}
-    for file_id, tables, error in _files(batches):
-        if error is not None:
-            records = [(file_id, None, None, ERROR_ROW, [error], None)]
-        else:
-            records = []
+
+    def records():
+        for file_id, tables, error in _files(batches):
+            if error is not None:
+                yield file_id, None, None, ERROR_ROW, [error], None
+                continue
             for sheet, pos, headers, rows in tables:
-                records.append((file_id, sheet, pos, HEADER_ROW, headers, clean_headers(headers)))
-                records.extend((file_id, sheet, pos, r, values, None) for r, values in rows.items())
-        yield from _frames(records, columns, dtypes)
+                yield file_id, sheet, pos, HEADER_ROW, headers, clean_headers(headers)
+                for r, values in rows:
+                    yield file_id, sheet, pos, r, values, None
+
+    yield from _frames(records(), columns, dtypes)
+
+
+def headers_partition(batches):
+    """mapInPandas body: (file_id, kind, content) to the header records alone."""
+    columns = ["file_id", "sheet", "sheet_pos", "row_idx", "values", "names"]
+    dtypes = {"file_id": "int64", "row_idx": "int64", "sheet_pos": "Int32"}
+    yield from _frames(((file_id, sheet, pos, HEADER_ROW, headers, clean_headers(headers))
+                        for file_id, tables, _ in _files(batches) for sheet, pos, headers, _ in tables or ()), columns, dtypes)
 
 
 def cells_partition(batches):
     """mapInPandas body: (file_id, kind, content) to cell records of the data rows."""
     columns = ["file_id", "sheet", "sheet_pos", "row_idx", "col_idx", "header", "value"]
     dtypes = {"file_id": "int64", "row_idx": "int64", "sheet_pos": "Int32", "col_idx": "int32"}
-    for file_id, tables, error in _files(batches):
-        if error is not None:
-            continue
-        records = []
-        for sheet, pos, headers, rows in tables:
-            for r, values in rows.items():
-                records.extend((file_id, sheet, pos, r, i, h, v) for i, (h, v) in enumerate(zip(headers, values)))
-        yield from _frames(records, columns, dtypes)
+    yield from _frames(((file_id, sheet, pos, r, i, h, v)
+                        for file_id, tables, _ in _files(batches) for sheet, pos, headers, rows in tables or ()
+                        for r, values in rows for i, (h, v) in enumerate(zip(headers, values))), columns, dtypes)
 
 
 ship_by_value(sys.modules[__name__], naming)

@@ -49,6 +49,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, ordered: bool = Fa
     return spread_if_narrow(df) if spread else df
 
 
+def in_file_order(df: DataFrame) -> DataFrame:
+    """Rows range-partitioned and sorted by ``_order``: written out, they lie in file order across all parts."""
+    return df.repartitionByRange(ORDER).sortWithinPartitions(ORDER)
+
+
 def data_columns(df: DataFrame) -> list[str]:
     """Columns of a table without the hidden order column."""
     return [c for c in df.columns if c != ORDER]

@@ -70,7 +70,8 @@ def test_lower_email_and_strip(spark):
     assert one(spark, strip_ws, "  ") == ""
 
 
-@pytest.mark.parametrize("value,want", [(34.0, "34"), (240.0, "240"), (-1.0, "-1"), (62.6, "62.6"), (None, None)])
+@pytest.mark.parametrize("value,want", [(34.0, "34"), (240.0, "240"), (-1.0, "-1"), (62.6, "62.6"), (None, None),
+                                        (12345678.5, "12345678.5"), (0.0005, "0.0005"), (1e20, "100000000000000000000"), (-1.25e-7, "-0.000000125")])
 def test_number_to_text(spark, value, want):
     assert one(spark, number_to_text, value, "v double") == want
 

@@ -11,7 +11,7 @@ from courtier.plans import ingest as ingest_plans
 from courtier.plans import streams
 from courtier.sources import landing as lf
 from courtier.functions.naming import clean_headers
-from courtier.sources.decoders import decode_tables
+from courtier.sources.decoders import decode_tables, number_text
 from courtier.sources.warehouse import load_warehouse
 
 LANDING_SCHEMA = ("file_id bigint, origin string, path string, size_bytes bigint, modified_at timestamp_ntz, "
@@ -58,7 +58,7 @@ def test_csv_quotes_newlines_and_missing_tokens():
     [(sheet, pos, headers, rows)] = decode_tables("csv", text.encode())
     assert (sheet, pos, headers) == (None, None, ["Id", "Note", "Fee"])
     assert clean_headers(headers) == ["id", "note", "fee"]
-    assert rows == {0: ["A", 'he said "hi", then\nleft', None], 1: ["B", None, "12"], 2: ["C", None, None]}
+    assert dict(rows) == {0: ["A", 'he said "hi", then\nleft', None], 1: ["B", None, "12"], 2: ["C", None, None]}
 
 
 def test_xlsx_sheets_and_numbers():
@@ -67,20 +67,20 @@ def test_xlsx_sheets_and_numbers():
     tables = decode_tables("xlsx", content)
     assert [(t[0], t[1], t[2]) for t in tables] == [("2024 T1", 0, ["Mois", "Objectif CA", None]), ("Agents", 1, ["ID"])]
     assert clean_headers(tables[0][2]) == ["mois", "objectif_ca", "col_3"]
-    assert tables[0][3] == {0: ["2024-01", "1200", "x"], 1: ["2024-02", "12.5", None]}
-    assert tables[1][3] == {}
+    assert dict(tables[0][3]) == {0: ["2024-01", "1200", "x"], 1: ["2024-02", "12.5", None]}
+    assert dict(tables[1][3]) == {}
 
 
 def test_parquet_values_as_text():
     [(_, _, headers, rows)] = decode_tables("parquet", parquet_bytes({"A b": ["NA", None], "n": [1, 2]}))
     assert headers == ["A b", "n"]
-    assert rows == {0: ["NA", "1"], 1: [None, "2"]}
+    assert dict(rows) == {0: ["NA", "1"], 1: [None, "2"]}
 
 
 def test_cells_view(spark):
     csv_bytes = b"h1,h2\nx,\ny,NA\n"
     landing = landing_df(spark, [("local", "DataRaw/a.csv", csv_bytes)])
-    got = {tuple(r) for r in lf.decode(landing, cells=True).select("row_idx", "col_idx", "header", "value").collect()}
+    got = {tuple(r) for r in lf.decode(landing, what="cells").select("row_idx", "col_idx", "header", "value").collect()}
     assert got == {(0, 0, "h1", "x"), (0, 1, "h2", None), (1, 0, "h1", "y"), (1, 1, "h2", None)}
 
 
@@ -137,17 +137,17 @@ def test_remote_folder_scan(spark):
     assert got == {(0, "x.csv", "x", True), (1, "Y.CSV", "Y", False), (2, "w.xlsx", None, False)}
 
 
-def test_large_csv_path_matches_whole_file_decoding(spark, sf01):
-    # Made-up export with quoted line breaks spread across line buckets, CRLF endings, a BOM and blank lines.
-    tricky = ('\ufeffId,Note,Fee\r\n'
-              + "".join(f'A{i},"line one\r\nline ""two""\r\n, three",{i}\r\n' for i in range(7))
-              + "\r\n\r\nB,,NA\r\nC\r\nD,\"x\ny\",1,extra\n")
-    landing = spark.read.parquet(f"{sf01}/landing_files.parquet").unionByName(
-        landing_df(spark, [("local", "DataRaw/tricky.csv", tricky.encode())]).withColumn("file_id", F.lit(10_000).cast("long")))
-    cols = ["file_id", "sheet", "sheet_pos", "row_idx", "values", "names"]
-    whole = {tuple(map(str, r)) for r in lf.decode(landing).select(*cols).collect()}
-    split = {tuple(map(str, r)) for r in lf.decode(landing, large_csv_bytes=0, bucket_lines=3).select(*cols).collect()}
-    assert whole == split and any(r[0] == "10000" for r in whole)
-    cells_whole = {tuple(r) for r in lf.decode(landing, cells=True).collect()}
-    cells_split = {tuple(r) for r in lf.decode(landing, cells=True, large_csv_bytes=0, bucket_lines=3).collect()}
-    assert cells_whole == cells_split
+def test_csv_without_limits(spark):
+    # Made-up exports: a very long field, a stray quote, and bytes that are not UTF-8 behind many good rows.
+    bad = b"a,b\n" + b"1,2\n" * 20_000 + b"\xff,3\n"
+    landing = landing_df(spark, [("local", "DataRaw/long.csv", b"a,b\n" + b"x" * 200_000 + b",1\n"),
+                                 ("local", "DataRaw/quote.csv", b'a,b\n5" pipe,1\n'), ("local", "DataRaw/bad.csv", bad)])
+    rows = lf.decode(landing)
+    got = {(r.file_id, r["values"][0][:7], len(r["values"][0])) for r in rows.where("row_idx >= 0").collect()}
+    assert got == {(0, "xxxxxxx", 200_000), (1, '5" pipe', 7)}
+    assert [r.path for r in lf.unreadable(rows, landing).collect()] == ["DataRaw/bad.csv"]
+
+
+def test_numbers_as_plain_text():
+    assert [number_text(v) for v in ("0.00001", "1e17", "12345678.5", "-2.50", "1200", "0")] == [
+        "0.00001", "100000000000000000", "12345678.5", "-2.5", "1200", "0"]

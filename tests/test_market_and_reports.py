@@ -86,3 +86,38 @@ def test_run_stages_smallest_scale(spark, sf001):
     assert got["marts/dim_agent"] == got["marts/mart_churn_pred"]
     assert any(k.startswith("warehouse/") for k in got)
     assert os.path.basename(out)
+
+
+def test_stages_build_marts_from_the_exports_whatever_lands(spark, sf001, tmp_dir):
+    """Landing tables that look like agents and deals, and are long, don't displace the exports."""
+    from courtier.sources.exports import LANDING_FILES
+    import os
+    made_up = "id_conseiller,email,departement,date_compromis,honoraires_ht\n" + "A1,a@b.example,75,2024-01-02,5\n" * 300
+    for name in os.listdir(sf001):
+        if name != f"{LANDING_FILES}.parquet":
+            os.symlink(f"{sf001}/{name}", f"{tmp_dir}/{name}")
+    landing = spark.read.parquet(f"{sf001}/{LANDING_FILES}.parquet").limit(1)
+    landing.withColumns({"path": F.lit("DataRaw/aaa.csv"), "origin": F.lit("local"), "content": F.lit(made_up).cast("binary")}).write.parquet(
+        f"{tmp_dir}/{LANDING_FILES}.parquet")
+    out = new_run_dir(spark, "test-stages")
+    got = {r["output"]: r["rows"] for r in stages.run_stages(spark, tmp_dir, out, ("ingest", "model")).collect()}
+    assert got["warehouse/aaa"] == 300
+    assert got["marts/fact_deal"] == spark.read.parquet(f"{sf001}/deal_export.parquet").count()
+    named = stages.run_stages(spark, tmp_dir, out, ("model",), deals_table="aaa", day_first=True)
+    assert {r["output"]: r["rows"] for r in named.collect()}["marts/fact_deal"] == 300
+    assert spark.read.parquet(f"{out}/marts/fact_deal").first()["ym"] == "2024-01"
+
+
+def test_stored_facts_keep_input_order(spark, sf01, tmp_dir):
+    from courtier.plans.warehouse import build_marts_job
+    from courtier.sources.exports import with_file_order
+    lines = spark.read.parquet(f"{sf01}/deal_export.parquet")
+    for part, name in ((0, "a"), (1, "b"), (2, "c")):  # several files of unequal size
+        lines.where(F.pmod(F.xxhash64("id_compromis"), F.lit(6)).between(part * part, part * part + 2 * part)).coalesce(1).write.mode(
+            "append").parquet(f"{tmp_dir}/deals/{name}")
+    deals = with_file_order(spark.read.parquet(*[f"{tmp_dir}/deals/{n}" for n in "abc"]))
+    agents = with_file_order(spark.read.parquet(f"{sf01}/agent_roster.parquet"))
+    build_marts_job({"agents": agents, "deals": deals}, f"{tmp_dir}/marts", "agents", "deals")
+    stored = with_file_order(spark.read.parquet(f"{tmp_dir}/marts/fact_deal").withColumnRenamed("_order", "was"))
+    places = [tuple(r["was"]) for r in stored.orderBy("_order").select("was").collect()]
+    assert len(places) == deals.count() and places == sorted(places)

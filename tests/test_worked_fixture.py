@@ -36,7 +36,7 @@ def table_from_csv(spark, text):
     """A warehouse-like table: cleaned headers, raw text values, file order in ``_order``."""
     [(_, _, headers, rows)] = decode_tables("csv", text.encode())
     names = clean_headers(headers)
-    data = [tuple(v) + (("f", i),) for i, v in sorted(rows.items())]
+    data = [tuple(v) + (("f", i),) for i, v in sorted(rows)]
     schema = ", ".join(f"{n} string" for n in names) + ", _order struct<file:string,row:bigint>"
     return spark.createDataFrame(data, schema)
 
