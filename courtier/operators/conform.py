@@ -55,8 +55,12 @@ def dim_agent(raw: DataFrame, aliases: dict | None = None, day_first: bool = Fal
     fields = ["agent_email", "agent_department", "agent_joined_at", "agent_left_at", "agent_sex", "agent_age"]
     keyed = raw.select(to_text(raw, id_col).alias("agent_id"), F.col(ORDER),
                        *[_raw_text(raw, bound[f], a) for f, a in zip(fields, attrs)])
-    first = first_per_key(keyed.where(F.col("agent_id").isNotNull()), "agent_id", attrs)
-    return first.select(
+    return typed_agents(first_per_key(keyed.where(F.col("agent_id").isNotNull()), "agent_id", attrs), day_first)
+
+
+def typed_agents(lines: DataFrame, day_first: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Agent attributes conformed from their raw text, line by line."""
+    return lines.select(
         "agent_id",
         lower_email("email").alias("email"),
         pad_department("department").alias("department"),
@@ -64,6 +68,7 @@ def dim_agent(raw: DataFrame, aliases: dict | None = None, day_first: bool = Fal
         parse_timestamp("left_at", day_first).alias("left_at"),
         clean_text("sex").alias("sex"),
         parse_number("age").alias("age"),
+        *keep,
     )
 
 

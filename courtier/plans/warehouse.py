@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,6 +108,11 @@ def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, wh, "deals")
 
 
+def read_aliases(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The column names to look for, by field, from a JSON file that Spark can read."""
+    return json.loads(spark.read.text(path, wholetext=True).first()[0])
+
+
 def build_marts_job(tables: dict[str, DataFrame], mart_dir: str, agents_table: str | None = None,
                     deals_table: str | None = None, seed: int = 42, summary: DataFrame | None = None,
                     aliases: dict[str, list[str]] | None = None, day_first: bool = False) -> DataFrame:
