@@ -10,9 +10,10 @@ The network is trained in numpy on a bounded sample of labelled documents.
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +80,7 @@ def windows_of(words: np.ndarray) -> np.ndarray:
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
 @dataclass
@@ -117,13 +118,17 @@ class Network:
         return weight, np.einsum("tn,tnu->nu", weight, states)
 
     def logits(self, rows: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Of every window.  Most have no telling word and are equal as inputs; equal ones are read once."""
+        packed = np.ascontiguousarray(windows, np.int32).view(f"V{4 * WINDOW}").ravel()
+        _, first, back = np.unique(packed, return_index=True, return_inverse=True)
+        windows = windows[first]
         out = np.empty(len(windows), np.float32)
         for at in range(0, len(windows), WINDOWS_AT_ONCE):
             ids = windows[at:at + WINDOWS_AT_ONCE]
             inside = np.maximum(ids, 0)
             states = np.concatenate([self.read(rows, inside, way) for way in "fb"], axis=2)
             out[at:at + len(ids)] = self.pooled(states, (ids >= 0).T)[1] @ self.w["out"] + self.w["bias"]
-        return out
+        return out[back]
 
     def gradients(self, rows: np.ndarray, windows: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean log loss over ``windows``, by back-propagation through time."""
@@ -191,13 +196,15 @@ def train(texts: list[str], labels: np.ndarray, toxic_share: float, seed: int =
         return ToxicityModel({}, None, 1.0, float(np.log(share / (1 - share))))
     rng = np.random.default_rng(seed)
     fold = np.arange(len(texts)) % FOLDS
-    seen: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(2 * FOLDS, np.int16))
+    seen = [Counter() for _ in range(2 * FOLDS)]  # documents with each key, by part and label
     for text, label, part in zip(texts, labels, fold):
-        for key in {k for w in set(text.lower().split()) for k in keys_of(w)}:
-            seen[key][2 * part + label] += 1
-    names = [k for k, v in seen.items() if v.sum() > 2]
-    counts = np.array([seen[k] for k in names], dtype=float).reshape(-1, FOLDS, 2)
-    del seen
+        seen[2 * part + label].update(set(chain.from_iterable(map(keys_of, set(text.lower().split())))))
+    total = Counter()
+    for some in seen:
+        total.update(some)
+    names = [k for k, n in total.items() if n > 2]
+    counts = np.array([[some.get(k, 0) for some in seen] for k in names], dtype=float).reshape(-1, FOLDS, 2)
+    del seen, total
 
     def scores(parts: np.ndarray) -> dict[str, float]:
         used = np.isin(fold, parts)
