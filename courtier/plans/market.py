@@ -59,6 +59,15 @@ def market_table_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "fetched_at").join(rows, "page_id")
 
 
+def market_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries of market tables that changed between two successful fetches of a page."""
+    pages = _pages(spark, data_dir).where((F.col("http_status") == 200) & F.col("html").isNotNull())
+    # Parsed once: the records name both the fetches with a table and their cells.
+    stage = new_run_dir(spark, "market-changes")
+    html_pages.extract(pages, max_links=0).write.parquet(stage)
+    return html_pages.table_changes(pages, spark.read.parquet(stage))
+
+
 def stamp_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links of successful fetches stamped with the fetch time as ISO-8601 text."""
     pages = _pages(spark, data_dir).where((F.col("http_status") == 200) & F.col("html").isNotNull())

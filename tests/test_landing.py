@@ -1,5 +1,6 @@
 """Landing decoders and the ingest, on files built by the tests."""
 
+import os
 import io
 import zipfile
 
@@ -151,3 +152,20 @@ def test_csv_without_limits(spark):
 def test_numbers_as_plain_text():
     assert [number_text(v) for v in ("0.00001", "1e17", "12345678.5", "-2.50", "1200", "0")] == [
         "0.00001", "100000000000000000", "12345678.5", "-2.5", "1200", "0"]
+
+
+def test_folder_of_raw_files(spark, tmp_dir):
+    # Exports made up for the test, at two depths, with line breaks and quotes in a field.
+    from courtier.plans.stages import folder_report
+    files = {"raw/a/agents.CSV": "id_conseiller,email,departement,date_entree\nA1,a@x.example,75,2020-01-01\n",
+             "raw/b/c/ventes.csv": 'id_conseiller,date_compromis,date_acte,honoraires_ht,commentaire\n'
+                                   'A1,2024-01-05,,100,"one, ""two""\nthree"\nA1,2024-01-09,2024-03-01,50.5,\nA2,,,7,\n',
+             "raw/b/notes.txt": "not a table", "raw/b/broken.xlsx": "not a workbook"}
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(f"{tmp_dir}/{name}"), exist_ok=True)
+        with open(f"{tmp_dir}/{name}", "w", encoding="utf-8") as f:
+            f.write(text)
+    got = folder_report(spark, f"{tmp_dir}/raw", f"{tmp_dir}/out", agents_table="agents", deals_table="ventes")
+    assert {(r.ym, r.compromises, r.deeds, str(r.fees_ht)) for r in got.collect()} == {("2024-01", 2, 1, "150.50"), (None, 0, 0, "7.00")}
+    reasons = {os.path.basename(r.path) for r in spark.read.json(f"{tmp_dir}/out/warehouse/_unreadable").collect()}
+    assert reasons == {"notes.txt", "broken.xlsx"}
