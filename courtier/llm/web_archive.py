@@ -27,7 +27,7 @@ END = "\r\n\r\n"
 #: Records per archive file; a task reads a file in pieces, so this bounds listings, not memory.
 RECORDS_PER_FILE = 20_000
 RECORD = ("record_id string, page_id long, record_type string, payload_digest string, refers_to long, "
-          "payload_bytes long, verified boolean, payload binary")
+          "payload_bytes long, verified boolean, digest string, payload binary")
 
 
 def header(kind: str, page_id: Column, url: Column, digest: Column, refers_to: Column, length: Column) -> Column:
@@ -46,8 +46,9 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, page_id:
     """Write ``folder``/warc (gzipped WARC files) and ``folder``/headers (each page's own response header).
 
     A null payload counts as empty.  Payloads of at least ``least_bytes`` bytes
-    are stored once, under the smallest page id that has them.  Page ids must be
-    unique; extra columns are left out.
+    are stored once, under the smallest page id that has them.  Repeated rows give
+    repeated records; one page id may have several payloads.  A page without an id
+    keeps a response of its own.  Extra columns are left out.
     """
     body = F.coalesce(F.col(f"`{payload}`"), F.lit(""))
     rows = pages.select(F.col(f"`{page_id}`").alias("page_id"), F.col(f"`{url}`").alias("url"), body.alias("payload"),
@@ -59,14 +60,14 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, page_id:
     heads = spark.read.parquet(f"{folder}/headers").select("page_id", "digest")
     firsts = heads.groupBy("digest").agg(F.min("page_id").alias("first_page"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     heads.join(firsts, "digest").filter("page_id > first_page").select(
-        F.col("page_id").alias("again"), "first_page").write.parquet(f"{folder}/revisits")
+        F.col("page_id").alias("again"), F.col("digest").alias("again_digest"), "first_page").distinct().write.parquet(f"{folder}/revisits")
     again = spark.read.parquet(f"{folder}/revisits")
     seen = F.col("first_page").isNotNull() & (F.col("bytes") >= least_bytes)
     record = F.when(seen, F.concat(header("revisit", F.col("page_id"), F.col("url"), F.col("digest"), F.col("first_page"),
                                           F.lit(0)), F.lit(END))).otherwise(
         F.concat(header("response", F.col("page_id"), F.col("url"), F.col("digest"), F.lit(None), F.col("bytes")), F.lit(END),
                  F.col("payload")))
-    (rows.join(again, F.col("page_id") == F.col("again"), "left").select(record.alias("value"))
+    (rows.join(again, (F.col("page_id") == F.col("again")) & (F.col("digest") == F.col("again_digest")), "left").select(record.alias("value"))
      .write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE)
      .text(f"{folder}/warc"))
 
@@ -115,12 +116,12 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     """One row per record of the WARC files in ``folder``/warc.
 
     ``payload_digest`` is the SHA-1 of the block in upper-case base32, null for
-    revisits; ``verified`` says whether a response's block still has the SHA-256 of
-    its header.  Without ``payloads`` the blocks are checked but not returned.
+    revisits; ``digest`` is the SHA-256 that the header names, and ``verified`` says
+    whether a response's block still has it.  Without ``payloads`` the blocks are checked but not returned.
     """
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [part.split()[0] for part in RECORD.split(", ")]
-        types = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()]
+        types = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.string(), pa.binary()]
         for batch in batches:
             for content in batch.column(0):
                 rows, held = [], 0
@@ -131,7 +132,7 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
                                  base64.b32encode(hashlib.sha1(block).digest()).decode() if response else None,
                                  int(other) if other else None, len(block) if response else None,
                                  fields["WARC-Payload-Digest"] == "sha256:" + hashlib.sha256(block).hexdigest() if response else None,
-                                 block if payloads and response else None))
+                                 fields["WARC-Payload-Digest"].removeprefix("sha256:"), block if payloads and response else None))
                     held += len(block) if payloads else 0
                     if held > 1 << 24 or len(rows) >= 5_000:
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
@@ -146,9 +147,10 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 def original_records(spark: SparkSession, folder: str) -> DataFrame:
     """(page_id, record): every page's response record as it would stand without sharing, header, payload and end."""
     read = read_archive(spark, folder)
-    payloads = read.filter("record_type = 'response'").select(F.col("page_id").alias("stored_page"), "payload")
-    held = read.select("page_id", F.coalesce("refers_to", "page_id").alias("stored_page"))
-    return (held.join(payloads, "stored_page").join(spark.read.parquet(f"{folder}/headers"), "page_id")
+    payloads = read.filter("record_type = 'response'").select("digest", "payload").dropDuplicates(["digest"])
+    heads = spark.read.parquet(f"{folder}/headers").distinct().withColumnsRenamed({"page_id": "own_page", "digest": "own_digest"})
+    return (read.select("page_id", "digest").join(payloads, "digest")
+            .join(heads, F.col("page_id").eqNullSafe(F.col("own_page")) & (F.col("digest") == F.col("own_digest")))
             .select("page_id", F.concat(F.encode(F.concat("header", F.lit(END)), "UTF-8"), F.col("payload"),
                                         F.lit(END).cast("binary")).alias("record")))
 
@@ -160,8 +162,8 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     read = read_archive(spark, folder, payloads=False)
     read.drop("payload").write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
-    stored = index.filter("record_type = 'response'").select(
-        F.col("page_id").alias("stored_page"), "payload_bytes", "payload_digest", "verified")
-    return (index.drop("payload_bytes", "payload_digest", "verified")
-            .withColumn("stored_page", F.coalesce("refers_to", "page_id")).join(stored, "stored_page", "left")
+    stored = (index.filter("record_type = 'response'").groupBy("digest")
+              .agg(F.min("payload_bytes").alias("payload_bytes"), F.min("payload_digest").alias("payload_digest"),
+                   F.min("verified").alias("verified")))
+    return (index.drop("payload_bytes", "payload_digest", "verified").join(stored, "digest", "left")
             .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "verified"))
