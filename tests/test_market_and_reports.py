@@ -22,7 +22,8 @@ def test_market_summary_matches_page_parse(spark, sf01):
             continue
         recs = extract_page(page_id, html)
         summary = [r for r in recs if r[1] == "page"][0]
-        want[page_id] = (summary[9], summary[10], sum(1 for r in recs if r[1] == "link"))
+        # A page without a table has null sizes in its record, and 0 in the summary.
+        want[page_id] = (summary[9] or 0, summary[10] or 0, sum(1 for r in recs if r[1] == "link"))
     assert got == want
 
 
