@@ -36,8 +36,8 @@ def duplicate_lines(df: DataFrame, table: str, key: Column) -> DataFrame:
     per_key = lines.select(key.alias("_key"), "_copies").groupBy("_key").agg(
         F.count(F.lit(1)).alias("_variants"), F.sum("_copies").alias("_lines"))
     return per_key.agg(
-        F.sum("_lines").cast("bigint").alias("lines"),
-        F.sum("_variants").cast("bigint").alias("distinct_lines"),
+        F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce(F.sum("_variants"), F.lit(0)).cast("bigint").alias("distinct_lines"),
         F.count(F.when(F.col("_key").isNotNull() & (F.col("_key") != ""), True)).alias("keys"),
         F.count(F.when(F.col("_key").isNotNull() & (F.col("_key") != "") & (F.col("_variants") > 1), True))
         .alias("varied_keys"),

@@ -27,19 +27,8 @@ def latest_per_key(lines: DataFrame, key: str = KEY, time_column: str = "exporte
             .select(key, *[F.col(f"_w.{c}").alias(c) for c in cols], F.col("_w._o").alias(ORDER)))
 
 
-def merge_batch(current: DataFrame | None, batch: DataFrame, key: str = KEY) -> DataFrame:
-    """The current table after merging one batch of lines (both carry ``_order``).
-
-    Only ids that occur in the batch are re-decided: their current row and the
-    batch's lines are aggregated together, and every other current row passes
-    through an anti-join on the batch's ids (a small batch's ids are broadcast
-    by adaptive execution, so the large current table is not shuffled).
-    """
+def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The current lines, one per id, after merging a batch of lines (both carry ``_order``)."""
     columns = data_columns(batch) + [ORDER]
-    lines = batch.select(*columns)
-    if current is None:
-        return latest_per_key(lines, key).select(*columns)
-    ids = lines.select(key).distinct()
-    old = current.select(*columns)
-    touched = old.join(ids, key, "left_semi").unionByName(lines)
-    return old.join(ids, key, "left_anti").unionByName(latest_per_key(touched, key).select(*columns))
+    lines = batch if current is None else current.select(*columns).unionByName(batch.select(*columns))
+    return latest_per_key(lines).select(*columns)

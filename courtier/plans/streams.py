@@ -36,33 +36,35 @@ def deal_stream_agent_month(spark: SparkSession, data_dir: str) -> DataFrame:
                                         f"{run}/_checkpoint", base_path=data_dir)
 
 
-def apply_batches(store: deals.DealUpsertStore, lines: DataFrame, bounds: list[tuple]) -> None:
-    """Merge ``lines`` into ``store`` one batch per ``[low, high)`` range of ``exported_at``.
+def apply_batches(store: deals.DealUpsertStore, lines: DataFrame, starts: list[dt.datetime]) -> None:
+    """Merge ``lines`` into ``store`` in batches: all before the first of ``starts``, then those from each start to the next.
 
-    Each range is a plain comparison on the stored column, so it reaches the
-    Parquet scan as a pushed-down filter.
+    Lines without an export time come first.  Each later range is a plain comparison on the
+    stored column, so it reaches the Parquet scan as a pushed-down filter.
     """
-    for i, (low, high) in enumerate(bounds):
-        store.merge(lines.where((F.col("exported_at") >= F.lit(low)) & (F.col("exported_at") < F.lit(high))), i)
+    at = F.col("exported_at")
+    store.merge(lines.where(at.isNull() | (at < F.lit(starts[0]))) if starts else lines)
+    for low, high in zip(starts, [*starts[1:], None]):
+        store.merge(lines.where((at >= F.lit(low)) & (at < F.lit(high)) if high else at >= F.lit(low)))
 
 
-def yearly_bounds(lines: DataFrame) -> list[tuple]:
-    """``[1 Jan y, 1 Jan y+1)`` ranges covering every export year of ``lines``."""
+def last_years(lines: DataFrame, years: int = 2) -> list[dt.datetime]:
+    """1 January of each of the last ``years`` export years, the first export year excepted."""
     span = lines.agg(F.min("exported_at").alias("lo"), F.max("exported_at").alias("hi")).first()
     if span["lo"] is None:
         return []
-    return [(dt.datetime(y, 1, 1), dt.datetime(y + 1, 1, 1)) for y in range(span["lo"].year, span["hi"].year + 1)]
+    return [dt.datetime(y, 1, 1) for y in range(max(span["lo"].year, span["hi"].year - years) + 1, span["hi"].year + 1)]
 
 
 def deal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current line per agreement id: the export's years merged one after the other into a fresh store.
+    """Current line per agreement id: the export's history is loaded, then its last years are merged into it.
 
     The result does not depend on how the lines were split into batches.
     """
     ensure_checkpoint_dir(spark)
     store = deals.DealUpsertStore(spark, f"{new_run_dir(spark, 'deal-upsert')}/current")
     lines = read_table(spark, data_dir, DEAL_EXPORT, ordered=True)
-    apply_batches(store, lines, yearly_bounds(lines) or [(dt.datetime.min, dt.datetime.max)])
+    apply_batches(store, lines, last_years(lines))
     return store.current().select(*data_columns(lines))
 
 

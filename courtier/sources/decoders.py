@@ -126,7 +126,8 @@ def _sheet_rows(xml_bytes: bytes, shared: list[str]):
                 value = v.text
             else:
                 value = number_text(v.text)
-            cells[col] = value
+            if value is not None:  # cells that only carry a format hold nothing
+                cells[col] = value
         rows.append((int(row.get("r")) if row.get("r") else (rows[-1][0] + 1 if rows else 1), cells))
         row.clear()
     return rows

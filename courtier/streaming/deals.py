@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courtier.operators import conform
 from courtier.operators.upsert import KEY, merge_batch
-from courtier.streaming.store import VersionedTable, read_or_empty, upsert
+from courtier.sources.exports import with_file_order
+from courtier.streaming.store import MergedTable, read_or_empty, upsert
 
 DEAL_SCHEMA = ("id_compromis string, id_conseiller string, id_mandat string, date_compromis string, "
                "date_acte string, honoraires_ht string, prix_net_vendeur string, type_bien string, "
@@ -41,16 +42,20 @@ def _measures():
             F.sum("fees_ht").alias("fees_ht")]
 
 
+def stored_rollup(spark: SparkSession, out_dir: str) -> MergedTable:
+    """New lines mostly touch recent months, so the stored groups lie in parts by month."""
+    return MergedTable(spark, out_dir, by="ym")
+
+
 def start_rollup(lines: DataFrame, keys: list[str], out_dir: str, checkpoint_dir: str,
                  available_now: bool = True) -> StreamingQuery:
     """Start the running aggregation by ``keys`` and its merge into ``out_dir``."""
-    spark = lines.sparkSession
-    table = VersionedTable(spark, out_dir)
+    table = stored_rollup(lines.sparkSession, out_dir)
     running = conform.fact_deal(lines).groupBy(*keys).agg(*_measures())
 
     def merge(updates: DataFrame, batch_id: int) -> None:
         rows = updates.withColumn("fees_ht", F.coalesce("fees_ht", F.lit(0)).cast("decimal(18,2)"))
-        table.write(upsert(table.read(before=batch_id), rows, keys), batch_id)
+        table.merge(rows, lambda old, new: upsert(old, new, keys))
 
     writer = running.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -58,7 +63,7 @@ def start_rollup(lines: DataFrame, keys: list[str], out_dir: str, checkpoint_dir
 
 
 def current(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    return read_or_empty(VersionedTable(spark, out_dir), schema)
+    return read_or_empty(stored_rollup(spark, out_dir), schema)
 
 
 def run_funnel_stream(spark: SparkSession, path: str, out_dir: str, checkpoint_dir: str,
@@ -82,14 +87,14 @@ class DealUpsertStore:
     """The current line per agreement id, merged batch by batch.
 
     Batches carry ``_order`` (file, row) so that ties on ``exported_at`` go to
-    the later line whatever the batch split.
+    the later line whatever the batch split, and merging a batch again changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, root)
+    def __init__(self, spark: SparkSession, root: str, parts: int = 8):
+        self.table = MergedTable(spark, root, KEY, parts)
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write(merge_batch(self.table.read(before=batch_id), batch, KEY), batch_id)
+    def merge(self, batch: DataFrame) -> None:
+        self.table.merge(batch, merge_batch)
 
     def current(self) -> DataFrame | None:
         return self.table.read()
@@ -97,8 +102,7 @@ class DealUpsertStore:
 
 def start_upsert_stream(lines: DataFrame, root: str, checkpoint_dir: str) -> StreamingQuery:
     """Merge streamed deal lines into the current table after each batch."""
-    from courtier.sources.exports import with_file_order
     store = DealUpsertStore(lines.sparkSession, root)
     ordered = with_file_order(lines)
     return (ordered.writeStream.option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(lambda df, batch_id: store.merge(df, batch_id)).trigger(availableNow=True).start())
+            .foreachBatch(lambda df, _: store.merge(df)).trigger(availableNow=True).start())

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from courtier.plans.ingest import MANIFEST, stage_rows, write_tables
 from courtier.session import ensure_checkpoint_dir
 from courtier.sources import landing as lf
-from courtier.streaming.store import VersionedTable, read_or_empty
+from courtier.streaming.store import MergedTable, read_or_empty
 
 LANDING_SCHEMA = ("file_id bigint, origin string, path string, size_bytes bigint, modified_at timestamp_ntz, "
                   "content binary")
@@ -38,7 +38,7 @@ def start_landing_ingest(listing: DataFrame, warehouse_dir: str, staging_dir: st
     spark = listing.sparkSession
     ensure_checkpoint_dir(spark)
     wh = warehouse_dir.rstrip("/")
-    store = VersionedTable(spark, f"{wh}/_winners")
+    store = MergedTable(spark, f"{wh}/_winners", by="table", parts=1)
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         stage = f"{staging_dir.rstrip('/')}/batch={batch_id}"
@@ -46,13 +46,10 @@ def start_landing_ingest(listing: DataFrame, warehouse_dir: str, staging_dir: st
         summaries = lf.table_summaries(rows, batch).select(*WINNER_COLUMNS).checkpoint(eager=True)
         summaries.select("file_id", "sheet", "source_file", "table", "rows", "cols").write.mode("overwrite").json(
             f"{wh}/{MANIFEST}/batch={batch_id}")
-        previous = store.read(before=batch_id)
-        pool = summaries if previous is None else previous.select(*WINNER_COLUMNS).unionByName(summaries)
-        best = _best(pool).checkpoint(eager=True)
-        store.write(best, batch_id)
+        store.merge(summaries, lambda old, new: _best(new if old is None else old.unionByName(new)))
         new_ids = summaries.select("file_id").distinct()
-        changed = best.join(new_ids, "file_id").select("table", "file_id", "sheet_pos", "cols").collect()
-        write_tables(spark, stage, changed, wh)
+        won = read_or_empty(store, WINNER_SCHEMA).join(new_ids, "file_id")
+        write_tables(spark, stage, won.select("table", "file_id", "sheet_pos", "cols").collect(), wh)
 
     writer = listing.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(ingest_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -71,5 +68,5 @@ def landing_stream(spark: SparkSession, path: str, base_path: str | None = None,
 
 def winners(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """(table, source_file, rows, cols) of the current winners."""
-    table = VersionedTable(spark, f"{warehouse_dir.rstrip('/')}/_winners")
+    table = MergedTable(spark, f"{warehouse_dir.rstrip('/')}/_winners", by="table", parts=1)
     return read_or_empty(table, WINNER_SCHEMA).select("table", "source_file", "rows", "cols")

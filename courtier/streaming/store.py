@@ -1,44 +1,85 @@
-"""Tables kept current by batches: one Parquet folder per version.
+"""Tables kept current by batches, which rewrite only the parts they touch.
 
-Batch ``n`` writes version ``n`` from the newest version before ``n`` and its
-own rows, so replaying a batch (after a restart) rewrites the same version
-with the same content.  Readers take the newest version.
+A table's rows lie in parts by the hash of one column.  A merge first stores the
+new content of the touched parts beside the table and then puts it in their
+place, so the folder never holds more than the table and its last merge.  A merge that
+was interrupted is finished by the next one before anything is read.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+PART = "_part"
 
 
-class VersionedTable:
-    """Versions are listed once per process and then tracked as they are written."""
+class MergedTable:
+    """A table below ``root`` in ``parts`` parts by the hash of column ``by``; it keeps the number of parts it began with."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, by: str, parts: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._versions: set[int] | None = None
-
-    def versions(self) -> list[int]:
-        if self._versions is None:
-            try:
-                found = self.spark.read.parquet(self.root).select("version").distinct().collect()
-                self._versions = {int(r["version"]) for r in found}
-            except AnalysisException:
-                self._versions = set()
-        return sorted(self._versions)
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest version (older than ``before`` when given), or None."""
-        candidates = [v for v in self.versions() if before is None or v < before]
-        if not candidates:
-            return None
-        return self.spark.read.parquet(f"{self.root}/version={candidates[-1]}")
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/version={version}")
-        self.versions()
-        self._versions.add(version)
+        self.by = by
+        self.parts = parts
+        self._whole = False
+
+    def _stored(self, folder: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/{folder}")
+        except AnalysisException as error:
+            # No batch was merged yet, or a write was cut off before its first file.
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+
+    def _replace_parts(self) -> None:
+        """Put the last complete merge in the place of the parts it replaces; doing so again changes nothing."""
+        ready = self._stored("ready")
+        merged = None if ready is None else self._stored(f"merged/merge={ready.first()['merge']}")
+        if merged is not None:
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(
+                f"{self.root}/rows")
+        self._whole = True
+
+    def read(self) -> DataFrame | None:
+        """All rows, or None before the first merge."""
+        rows = self._stored("rows")
+        return None if rows is None else rows.drop(PART)
+
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(self.by), F.lit(self.parts)).cast("int")
+
+    def _write(self, rows: DataFrame, folder: str, *split: str) -> None:
+        # Small parts share a task; large ones are spread over several.
+        (rows.withColumn(PART, self._part()).hint("rebalance", PART).write.mode("overwrite").partitionBy(*split, PART)
+         .parquet(f"{self.root}/{folder}"))
+
+    def merge(self, batch: DataFrame, rule: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Replace the touched parts by ``rule(their rows, batch)``.
+
+        The rule must keep each row's ``by`` value, and give the same for a batch merged twice.
+        """
+        if not self._whole:
+            self._replace_parts()
+        stored = self._stored("rows")
+        if stored is None:
+            return self._write(rule(None, batch), "rows")
+        batch = batch.persist()
+        # At most ``parts`` numbers.
+        touched = [r[0] for r in batch.select(self._part()).distinct().collect()]
+        if touched:
+            name = f"m{uuid.uuid4().hex}"
+            merged = rule(stored.where(F.col(PART).isin(touched)).drop(PART), batch)
+            self._write(merged.withColumn("merge", F.lit(name)), "merged", "merge")
+            self._whole = False
+            self.spark.range(0, 1, 1, 1).select(F.lit(name).alias("merge")).write.mode("overwrite").parquet(f"{self.root}/ready")
+            self._replace_parts()
+        batch.unpersist()
 
 
 def upsert(previous: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -50,9 +91,9 @@ def upsert(previous: DataFrame | None, updates: DataFrame, keys: list[str]) -> D
     return kept.unionByName(updates.select(*previous.columns))
 
 
-def read_or_empty(table: VersionedTable, schema: str) -> DataFrame:
+def read_or_empty(table: MergedTable, schema: str) -> DataFrame:
     current = table.read()
     return current if current is not None else table.spark.createDataFrame([], schema)
 
 
-__all__ = ["VersionedTable", "read_or_empty", "upsert"]
+__all__ = ["MergedTable", "read_or_empty", "upsert"]

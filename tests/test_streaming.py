@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from courtier.plans import exports, streams
 from courtier.streaming import deals
+from courtier.streaming.store import MergedTable
 from helpers import as_bag
 
 
@@ -47,16 +48,19 @@ def test_agent_month_stream(spark, sf001, tmp_dir):
     assert as_bag(got.collect()) == as_bag(exports.agent_month_rollup(spark, sf001).collect())
 
 
-def test_upsert_independent_of_batches_and_replay(spark, sf01, tmp_dir):
-    lines = exports.raw_deals(spark, sf01)
+def test_upsert_independent_of_batches_and_replay(spark, sf001, tmp_dir):
+    lines = exports.raw_deals(spark, sf001)
+    # A made-up line without an export time: older than any other, but the only one of its id.
+    undated = lines.limit(1).withColumn("id_compromis", F.lit("undated")).withColumn("exported_at", F.lit(None).cast("timestamp_ntz"))
+    lines = lines.unionByName(undated)
     one = deals.DealUpsertStore(spark, f"{tmp_dir}/one")
-    one.merge(lines, 0)
+    one.merge(lines)
     many = deals.DealUpsertStore(spark, f"{tmp_dir}/many")
-    bounds = streams.yearly_bounds(lines)
-    streams.apply_batches(many, lines, bounds[::-1])
-    # Replaying the last batch changes nothing.
-    low, high = bounds[0]
-    many.merge(lines.where((F.col("exported_at") >= low) & (F.col("exported_at") < high)), len(bounds) - 1)
+    starts = streams.last_years(lines, years=3)
+    assert len(starts) == 3
+    streams.apply_batches(many, lines, starts)
+    # Merging an old batch again changes nothing.
+    many.merge(lines.where(F.col("exported_at") < starts[0]))
     cols = [c for c in lines.columns if c != "_order"]
     a = as_bag(one.current().select(*cols).collect())
     assert a == as_bag(many.current().select(*cols).collect())
@@ -85,3 +89,50 @@ def test_landing_stream_restart_matches_batch_ingest(spark, sf01, tmp_dir):
     assert got == want
     manifest = spark.read.json(f"{wh}/_manifest")
     assert manifest.count() == spark.read.json(f"{tmp_dir}/wh2/_manifest").count()
+
+
+def test_upsert_stream_matches_one_pass(spark, sf001, tmp_dir):
+    import os
+    from courtier.operators.upsert import latest_per_key
+    from courtier.sources.exports import with_file_order
+    src = f"{tmp_dir}/src"
+    os.makedirs(src)
+    split_export(sf001, src, 3)
+    lines = deals.deal_lines(spark, src, max_files_per_trigger=1)
+    deals.start_upsert_stream(lines, f"{tmp_dir}/current", f"{tmp_dir}/cp").awaitTermination()
+    got = deals.DealUpsertStore(spark, f"{tmp_dir}/current").current()
+    want = latest_per_key(with_file_order(spark.read.parquet(src)))
+    assert as_bag(got.select(*want.columns).collect()) == as_bag(want.collect())
+
+
+def newest(old, new):
+    """The highest value of each key."""
+    return (new if old is None else old.unionByName(new)).groupBy("k").agg(F.max("v").alias("v"))
+
+
+def test_merge_rewrites_only_touched_parts_and_leaves_no_old_ones(spark, tmp_dir):
+    from glob import glob
+    table = MergedTable(spark, f"{tmp_dir}/t", by="k", parts=8)
+    assert table.read() is None
+    table.merge(spark.range(100).selectExpr("id k", "1 v"), newest)
+    before = set(glob(f"{tmp_dir}/t/rows/*/*.parquet"))
+    table.merge(spark.createDataFrame([(7, 5), (7, 3)], "k long, v int"), newest)
+    after = set(glob(f"{tmp_dir}/t/rows/*/*.parquet"))
+    assert len(before) == len(after) == 8 and len(before & after) == 7
+    assert {r["k"]: r["v"] for r in table.read().collect()} == {k: 5 if k == 7 else 1 for k in range(100)}
+
+
+def test_interrupted_merge_is_finished_by_the_next(spark, tmp_dir):
+    import shutil
+    from glob import glob
+    table = MergedTable(spark, f"{tmp_dir}/t", by="k", parts=4)
+    table.merge(spark.range(50).selectExpr("id k", "0 v"), newest)
+    table.merge(spark.range(50).selectExpr("id k", "1 v"), newest)
+    # As if the process ended between removing an old part and putting the new one in its place.
+    shutil.rmtree(sorted(glob(f"{tmp_dir}/t/rows/_part=*"))[0])
+    assert table.read().count() < 50
+    again = MergedTable(spark, f"{tmp_dir}/t", by="k", parts=4)
+    again.merge(spark.createDataFrame([(None, 2)], "k long, v int"), newest)
+    assert {r["k"]: r["v"] for r in again.read().collect()} == {None: 2} | {k: 1 for k in range(50)}
+    again.merge(spark.createDataFrame([], "k long, v int"), newest)
+    assert again.read().count() == 51
