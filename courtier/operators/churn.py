@@ -110,9 +110,9 @@ def stratified_split(frame: DataFrame, counts: dict[int, int] | None = None, tes
 
 
 def _assembled(frame: DataFrame) -> DataFrame:
-    typed = frame.select("agent_id", F.col("churned").cast("double").alias("label"),
-                         *[F.col(c).cast("double").alias(c) for c in FEATURES])
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(typed)
+    """``frame`` with its features as one vector, and the label as a number."""
+    typed = frame.withColumns({"label": F.col("churned").cast("double")} | {f"_{c}": F.col(c).cast("double") for c in FEATURES})
+    return VectorAssembler(inputCols=[f"_{c}" for c in FEATURES], outputCol="features").transform(typed)
 
 
 def churn_fit(train: DataFrame, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-8) -> LogisticRegressionModel:
@@ -142,9 +142,8 @@ def churn_predict(frame: DataFrame, model: LogisticRegressionModel | None) -> Da
     """P(churn) for every agent; 0.0 for all when no model was trained."""
     if model is None:
         return frame.select("agent_id", "churned", F.lit(0.0).alias("churn_proba"), *FEATURES)
-    scored = model.transform(_assembled(frame)).select(
-        "agent_id", vector_to_array("probability").getItem(1).alias("churn_proba"))
-    return frame.join(scored, "agent_id").select("agent_id", "churned", "churn_proba", *FEATURES)
+    return model.transform(_assembled(frame)).select(
+        "agent_id", "churned", vector_to_array("probability").getItem(1).alias("churn_proba"), *FEATURES)
 
 
 def churn_top_k(pred: DataFrame, k: int = 50) -> DataFrame:

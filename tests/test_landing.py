@@ -72,6 +72,18 @@ def test_xlsx_sheets_and_numbers():
     assert dict(tables[1][3]) == {}
 
 
+def test_formatted_cells_without_a_value_add_no_column():
+    book = io.BytesIO(xlsx({"S": [["A", 7], ["x", 8]]}))
+    with zipfile.ZipFile(book) as z:
+        files = {n: z.read(n).replace(b"<v>7</v>", b"").replace(b"<v>8</v>", b"") for n in z.namelist()}
+    emptied = io.BytesIO()
+    with zipfile.ZipFile(emptied, "w") as z:
+        for name, body in files.items():
+            z.writestr(name, body)
+    [(_, _, headers, rows)] = decode_tables("xlsx", emptied.getvalue())
+    assert headers == ["A"] and dict(rows) == {0: ["x"]}
+
+
 def test_parquet_values_as_text():
     [(_, _, headers, rows)] = decode_tables("parquet", parquet_bytes({"A b": ["NA", None], "n": [1, 2]}))
     assert headers == ["A b", "n"]

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from courtier.operators import churn, conform, marts, reports
+from courtier.operators import churn, conform, marts, quality, reports
 from courtier.sources.decoders import decode_tables
 from courtier.functions.naming import clean_headers
 
@@ -102,3 +102,34 @@ def test_churn_fallback(built):
 def test_dim_survives_repartitioning(built):
     again = conform.dim_agent(built["agents"].repartition(7).orderBy(F.rand(3)))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, built["dim"].collect()))
+
+
+def test_first_line_per_agent_is_kept_whole(built):
+    kept = {r["agent_id"]: r["e_mail"] for r in conform.dedup_keep_first(built["agents"], "id_conseiller").collect()}
+    assert kept == {"A1": " Ana@Example.COM ", "A2": "bo@example.com", "A3": "cy@example.com", "A4": "di@example.com"}
+
+
+def test_deals_of_unknown_agents(built):
+    assert [tuple(r) for r in quality.orphan_deals(built["facts"], built["dim"]).collect()] == [("A9", 1, Decimal("50.00"))]
+
+
+def test_repeated_lines_and_keys(spark, built):
+    repeated = built["agents"].unionByName(built["agents"].where("id_conseiller = 'A2'"))
+    # Six lines, one of them twice; A1 has two different lines.
+    assert tuple(quality.duplicate_lines(repeated, "agents", F.col("id_conseiller")).first()) == ("agents", 6, 5, 4, 1)
+    assert tuple(quality.duplicate_lines(repeated.limit(0), "agents", F.col("id_conseiller")).first()) == ("agents", 0, 0, 0, 0)
+
+
+def test_late_lines(built):
+    exported = built["facts"].withColumn("exported_at", F.lit(dt.datetime(2024, 5, 10)))
+    # Signed on 20, 25, 20 January, 10, 11 and 12 February, 5 July and 5 August, and once without a date.
+    assert tuple(quality.late_deal_report(exported).first()) == ("2024-05", 9, 8, 4, 111)
+
+
+def test_departments(built):
+    got = {r["department"]: r["pos"] for r in reports.distinct_departments(built["am"]).collect()}
+    assert got == {"01": 1, "2A": 2, "971": 3}
+    assert reports.department_filter(built["am"], ["971", "2A"]).count() == 3
+    months = {(r["department"], r["ym"]): r["compromises"] for r in marts.funnel_by_department(built["am"]).collect()}
+    assert months == {("01", "2024-01"): 2, ("01", "2024-07"): 1, ("01", "2024-08"): 1, ("01", None): 0,
+                      ("971", "2024-01"): 1, ("971", "2024-02"): 1, ("2A", "2024-02"): 1, (None, "2024-02"): 1}
