@@ -13,6 +13,7 @@ import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -273,8 +274,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", id_co
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     sample = sorted(tuple(r) for r in texts.join(F.broadcast(drawn[0].unionAll(drawn[1])), "id")
                     .select(F.xxhash64("id"), "id", "text", "label").toLocalIterator())
-    # Copies would pass for many witnesses: of texts with one opening, the first is read.
-    first = {" ".join(r[2].lower().split(None, 6)[:6]): r for r in reversed(sample)}
+    # Copies would pass for many witnesses: of equal texts with one label, the first is read.
+    first = {(r[3], sha256(" ".join(r[2].lower().split()).encode()).digest()): r for r in reversed(sample)}
     return train([r[2] for r in first.values()], np.array([r[3] for r in first.values()], dtype=int), share)
 
 
