@@ -9,6 +9,7 @@ tasks.
 from __future__ import annotations
 
 import base64
+import json
 import math
 import os
 import sys
@@ -39,6 +40,9 @@ SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
 def encoder(ranks_path: str):
     """A function from text to token ids, for a byte-level BPE vocabulary in a rank file.
 
+    The vocabulary's added tokens, such as ``<|endoftext|>``, are listed in the JSON file
+    of the same name beside it; where a text spells one out, it gets that token's id.
+
     A run of white space leaves its last character to the word behind it.  The
     pattern for that rule takes a slow matcher, so texts without such runs are
     split by an equal pattern that does without it.
@@ -47,12 +51,14 @@ def encoder(ranks_path: str):
 
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    plain, runs = (tiktoken.Encoding("bpe", pat_str=SPLIT + end, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as described:
+        added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
+    plain, runs = (tiktoken.Encoding("bpe", pat_str=SPLIT + end, mergeable_ranks=ranks, special_tokens=added)
                    for end in (r"|\s+", r"|\s+(?!\S)|\s+"))
 
     def encode(text: str) -> list[int]:
         spaced = (any(pair in text for pair in ("  ", "\n\n", " \n", "\n ")) or any(c in text for c in RARE_SPACE))
-        return (runs if spaced else plain).encode_ordinary(text)
+        return (runs if spaced else plain).encode(text, allowed_special="all")
 
     return encode
 
@@ -168,7 +174,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_i
 
 
 def vocabulary(folder: str | None = None) -> str:
-    """Rank file of the 50k byte-level vocabulary in ``folder``, by default that which TOKENIZER_DIR names."""
+    """Rank file of the 50k byte-level vocabulary in ``folder``, its JSON file beside it; by default that which TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
