@@ -2,8 +2,8 @@
 
 Every document is read once for the words that licence notices are made of.  For
 each notice the rarest word of its key phrase is looked up; where the other words
-stand at the right distances, and the notice's key phrase is complete, the
-notice is there.
+stand at the right distances, the notice's key phrase is complete, and enough of
+the notice is in place by the rarity of its words, the notice is there.
 """
 
 from __future__ import annotations
@@ -16,31 +16,32 @@ from courtier.llm.tables import ascii_lower, documents, staged
 BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that name a licence on their own: (label, phrase).
 NAMES = [("gpl", "gnu general public license"), ("apache", "apache license"), ("cc-by", "cc by"), ("mit", "mit license")]
-#: Longer notices: (label, notice, key phrase in it).  Words of the key phrase must all be there.
+#: Longer notices: (label, notice, key phrase in it, least share).  Words of the key phrase must all be there, and words
+#: with that share of the notice's weight by rarity.  A key phrase that is a licence's full name needs no more than itself.
 NOTICES = [
-    ("agpl", "gnu affero general public license", "gnu affero general public license"),
-    ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification", "binary forms"),
-    ("cc-by-nc", "licensed under cc by nc", "cc by nc"),
-    ("cc-by-nd", "licensed under cc by nd", "cc by nd"),
-    ("cc-by-sa", "licensed under cc by sa", "cc by sa"),
-    ("gpl-2.0", "licensed under the gnu general public license version 2", "general public license version 2"),
-    ("gpl-3.0", "licensed under the gnu general public license version 3", "general public license version 3"),
-    ("lgpl", "gnu lesser general public license", "gnu lesser general public license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy", "hereby granted free"),
-    ("mpl", "this source code form is subject to the terms of the mozilla public license", "mozilla public license"),
+    ("agpl", "gnu affero general public license", "gnu affero general public license", 0.0),
+    ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2", 0.0),
+    ("bsd", "redistribution and use in source and binary forms with or without modification", "binary forms", 0.6),
+    ("cc-by-nc", "licensed under cc by nc", "cc by nc", 0.0),
+    ("cc-by-nd", "licensed under cc by nd", "cc by nd", 0.0),
+    ("cc-by-sa", "licensed under cc by sa", "cc by sa", 0.0),
+    ("gpl-2.0", "licensed under the gnu general public license version 2", "gnu general public license version 2", 0.0),
+    ("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license version 3", 0.0),
+    ("lgpl", "gnu lesser general public license", "gnu lesser general public license", 0.0),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy", "hereby granted free", 0.6),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license", "mozilla public license", 0.0),
 ]
 #: Words too frequent to look up; their places count, their presence does not.
 FREQUENT = {"a", "and", "any", "in", "is", "of", "or", "the", "this", "to", "under", "with"}
 
 
 def postings(names: list, notices: list) -> list[tuple]:
-    """(notice, label, is a name, word, place in the notice, belongs to the key phrase) for every word looked up."""
+    """(notice, label, is a name, word, place in the notice, belongs to the key phrase, least share) for every word looked up."""
     rows = []
-    for number, (label, notice, key) in enumerate([(a, b, b) for a, b in names] + notices):
+    for number, (label, notice, key, least) in enumerate([(a, b, b, 0.0) for a, b in names] + notices):
         words, must = notice.split(), key.split()
         at = next(i for i in range(len(words)) if words[i:i + len(must)] == must)
-        rows += [(number, label, number < len(names), w, i, at <= i < at + len(must)) for i, w in enumerate(words)
+        rows += [(number, label, number < len(names), w, i, at <= i < at + len(must), least) for i, w in enumerate(words)
                  if w not in FREQUENT or at <= i < at + len(must)]
     return rows
 
@@ -70,7 +71,7 @@ def find_licenses(docs: DataFrame, text: str = "text", id_col: str = "doc_id", n
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}  # one row for each word of the notices
     rarity = F.create_map(*[F.lit(x) for w in vocabulary for x in (w, -spread.get(w, 0))])
     table = spark.range(1).select(F.inline(F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(
-        ("notice", "label", "named", "word", "place", "key"), row)]) for row in index])))
+        ("notice", "label", "named", "word", "place", "key", "least"), row)]) for row in index])))
     table = table.withColumn("idf", F.log((F.lit(total) + 1.0) / (1 - rarity[F.col("word")])) + 0.01)
     notice = table.groupBy("notice").agg(F.max_by("word", F.when(F.col("key"), F.col("idf"))).alias("rarest"), F.sum("idf").alias("weight"),
                                          F.sum(F.col("key").cast("int")).alias("keys"))
@@ -81,10 +82,11 @@ def find_licenses(docs: DataFrame, text: str = "text", id_col: str = "doc_id", n
     near = (read.filter(F.exists("hits", lambda h: h["word"].isin(rarest)))
             .select("row", F.explode("hits").alias("hit")).select("row", "hit.at", "hit.word")
             .join(F.broadcast(table), "word"))
-    found = (near.groupBy("row", "notice", "label", "named", "weight", "keys", (F.col("at") - F.col("place")).alias("start"))
+    found = (near.groupBy("row", "notice", "label", "named", "weight", "keys", "least", (F.col("at") - F.col("place")).alias("start"))
              .agg(F.sum("idf").alias("there"), F.sum(F.col("key").cast("int")).alias("complete"),
                   F.max(F.col("word") == F.col("rarest")).alias("looked_up"))
-             .filter(F.col("looked_up") & (F.col("complete") == F.col("keys")))
+             .filter(F.col("looked_up") & (F.col("complete") == F.col("keys"))
+                     & (F.col("there") >= F.col("least") * F.col("weight")))
              .groupBy("row").agg(
                  F.count_if("named").alias("n_base"), F.min(F.when(F.col("named"), F.col("start"))).alias("first_word"),
                  F.max(F.when(F.col("named"), F.col("start"))).alias("last_word"),
