@@ -1,7 +1,8 @@
 """Quality rules with robust outliers.
 
 Fixed rules catch very short and very repetitive texts.  The others are judged
-against their own language and source: a minimum-covariance-determinant estimate
+against their own language and source, or where that has few documents against
+their whole language or the whole corpus: a minimum-covariance-determinant estimate
 describes the most compact half of each group, and texts too far from it, by
 Mahalanobis distance, are rejected.
 """
@@ -16,7 +17,7 @@ from courtier.llm.tables import documents, staged
 SPACE, WORD = r"[\x20\x09-\x0D]+", r"[^\x20\x09-\x0D]"
 #: The judged measures, each with the spread below which differences never count.
 MEASURES = {"word_length": 0.08, "symbols": 0.35, "duplicate_lines": 0.10, "repeats": 0.10}
-#: Groups with fewer documents are judged together with others of their language.
+#: Groups with fewer documents have no estimate of their own; that of the next larger group judges them.
 LEAST_DOCS = 100
 #: Refinements of the compact half; it settles within a few.
 STEPS = 4
@@ -122,22 +123,29 @@ def judge_quality(docs: DataFrame, text: str = "text", id_col: str = "doc_id", l
     """Text statistics of every document, ``base_failed`` for the fixed rules, and ``kept``.
 
     Documents need the columns ``lang`` and ``source``; null is a value of its
-    own.  Null and empty texts fail the fixed rules.  Sources with fewer than
-    ``least_docs`` documents of a language are judged together; if even those are
-    too few, only the fixed rules apply.
+    own.  Null and empty texts fail the fixed rules.  Where a source has fewer than
+    ``least_docs`` documents of a language, the estimate of the whole language
+    judges them, large sources included; where the language has fewer, that of the
+    whole corpus.  Only a corpus with fewer has no estimate, just the fixed rules.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     stats = staged(with_measures(text_statistics(docs, text, id_col).withColumn("base_failed", failed)), "text-statistics")
     sound = stats.filter("not base_failed")
-    large = staged(sound.groupBy("lang", "source").count().filter(F.col("count") >= least_docs)
-                   .select(F.col("lang").alias("l"), F.col("source").alias("s")), "large-sources")
-    own = F.when(F.col("large"), F.to_json(F.struct("lang", "source"))).otherwise(F.to_json(F.struct("lang")))
-    placed = (stats.join(large.withColumn("large", F.lit(True)),
-                         F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left")
-              .withColumn("judged_with", own).drop("l", "s", "large"))
-    judged = placed.filter("not base_failed").select("judged_with", *MEASURES)
-    enough = staged(judged.groupBy("judged_with").count().filter(F.col("count") >= least_docs).select("judged_with"), "judged-groups")
-    shapes = compact_halves(judged.join(enough, "judged_with"))
+    counts = staged(sound.groupBy("lang", "source").count(), "source-sizes")
+    sources = counts.filter(F.col("count") >= least_docs).select(F.col("lang").alias("l"), F.col("source").alias("s"),
+                                                                 F.lit(True).alias("large_source"))
+    langs = (counts.groupBy("lang").agg(F.sum("count").alias("count")).filter(F.col("count") >= least_docs)
+             .select(F.col("lang").alias("of"), F.lit(True).alias("large_lang")))
+    enough = (counts.agg(F.sum("count")).first()[0] or 0) >= least_docs
+    # Every group with an estimate that a document belongs to, the narrowest first.
+    groups = F.array_compact(F.array(F.when(F.col("large_source"), F.to_json(F.array("lang", "source"))),
+                                     F.when(F.col("large_lang"), F.to_json(F.array("lang"))), F.lit("[]" if enough else None)))
+    placed = (stats.join(sources, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left")
+              .join(langs, F.col("lang").eqNullSafe(F.col("of")), "left")
+              .withColumn("groups", groups).withColumn("judged_with", F.get("groups", F.lit(0))))
+    asked = staged(placed.filter("not base_failed").select("judged_with").distinct(), "judged-groups")
+    members = placed.filter("not base_failed").select(F.explode("groups").alias("judged_with"), *MEASURES)
+    shapes = compact_halves(members.join(asked, "judged_with"))
     return (placed.join(shapes, "judged_with", "left").withColumn("distance", distance())
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))).alias("kept"), "distance"))
