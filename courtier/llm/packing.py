@@ -37,28 +37,37 @@ RARE_SPACE = "\t\x0b\x0c\r\x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
 
 
-def encoder(ranks_path: str):
+def encoder(ranks_path: str, added_tokens: bool = True):
     """A function from text to token ids, for a byte-level BPE vocabulary in a rank file.
 
     The vocabulary's added tokens, such as ``<|endoftext|>``, are listed in the JSON file
-    of the same name beside it; where a text spells one out, it gets that token's id.
+    of the same name beside it; where a text spells one out, it gets that token's id, or with
+    ``added_tokens=False`` is ordinary text.
 
     A run of white space leaves its last character to the word behind it.  The
     pattern for that rule takes a slow matcher, so texts without such runs are
-    split by an equal pattern that does without it.
+    split by an equal pattern that does without it.  The slow matcher gives up on runs of
+    about a million characters; such texts go to a slower tokenizer for the same vocabulary.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as described:
-        added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
+    described = os.path.splitext(ranks_path)[0] + ".json"
+    with open(described, encoding="utf-8") as lines:
+        added = {token["content"]: token["id"] for token in json.load(lines)["added_tokens"] if added_tokens}
     plain, runs = (tiktoken.Encoding("bpe", pat_str=SPLIT + end, mergeable_ranks=ranks, special_tokens=added)
                    for end in (r"|\s+", r"|\s+(?!\S)|\s+"))
 
     def encode(text: str) -> list[int]:
         spaced = (any(pair in text for pair in ("  ", "\n\n", " \n", "\n ")) or any(c in text for c in RARE_SPACE))
-        return (runs if spaced else plain).encode(text, allowed_special="all")
+        try:
+            return (runs if spaced else plain).encode(text, allowed_special="all", disallowed_special=())
+        except ValueError:
+            patient = Tokenizer.from_file(described)
+            patient.encode_special_tokens = not added_tokens
+            return patient.encode(text, add_special_tokens=False).ids
 
     return encode
 
