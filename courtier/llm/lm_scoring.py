@@ -34,8 +34,8 @@ FREQUENT_SHARE = 1e-5
 #: Keys of one segment, before equal ones are added up.
 KEYS_PER_SEGMENT = 2_000_000
 #: Keys, or different words, that a counting task holds before it hands on their counts.
-KEYS_AT_ONCE = 4_000_000
-WORDS_AT_ONCE = 1_000_000
+KEYS_AT_ONCE = 3_000_000
+WORDS_AT_ONCE = 500_000
 #: Texts that are looked up together.
 TEXT_BYTES_AT_ONCE = 4 << 20
 #: Filter bits for each entry, and bits that an entry sets in its 64-bit word.
@@ -295,31 +295,37 @@ def score_texts(docs: DataFrame, model: WordPairModel, text: str = "text", id_co
         levels_of = parts and LevelFilter(*parts)
         hashes, row = WordHashes(), TaskContext.get().partitionId() << 40
         for batch in batches:
-            out: list[list] = [[] for _ in range(7)]
+            done = 0
             for texts in blocks(as_bytes(batch.column(1))):
+                ids = batch.column(0)[done:done + len(texts)]
+                done += len(texts)
                 texts = [tokens(text) for text in texts]
                 singles, pairs, starts = text_keys(hashes, texts)
+                scores, keys = [None] * len(texts), [None] * len(texts)
                 if levels_of:
                     single, pair = levels_of.levels(singles), levels_of.levels(pairs)
                     each = log10_probability(numbers, single[1:], single[:-1], pair)
                     each[starts[1:-1] - 1] = 0  # a start mark behind the end of the text before
-                    out[5] += np.add.reduceat(each, starts[:-1]).tolist()
-                    out[6] += [None] * len(texts)
+                    scores = np.add.reduceat(each, starts[:-1])
                 else:
-                    out[5] += [None] * len(texts)
-                    out[6] += [np.concatenate([singles[a:b], pairs[a:b - 1]]).view(np.int64) for a, b in zip(starts, starts[1:])]
+                    keys = [np.concatenate([singles[a:b], pairs[a:b - 1]]).view(np.int64) for a, b in zip(starts, starts[1:])]
+                known, base, rare, rare_times, ends = [], [], [], [], [0]
                 for words in texts:
                     counts = Counter(words)
-                    known = [w for w in counts if w in frequent]
-                    times, seen = np.array([(counts[w], frequent[w]) for w in known], float).reshape(-1, 2).T
-                    for column, value in zip(out, (row, len(words), int(times.sum()), float(times @ np.log10((seen + 0.5) / total)),
-                                                   [{"word": w, "times": n} for w, n in counts.items() if w not in frequent])):
-                        column.append(value)
-                    row += 1
-            rare = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), rare, pa.float64(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(out, kinds))],
-                                             ["doc_id", "row", "n_tokens", "known", "base", "rare", "score", "keys"])
+                    seen = np.array([(n, frequent[w]) for w, n in counts.items() if w in frequent], float).reshape(-1, 2).T
+                    known.append(int(seen[0].sum()))
+                    base.append(float(seen[0] @ np.log10((seen[1] + 0.5) / total)))
+                    others = [w for w in counts if w not in frequent]
+                    rare += others
+                    rare_times += map(counts.__getitem__, others)
+                    ends.append(len(rare))
+                others = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(rare_times, pa.int64())], ["word", "times"])
+                yield pa.RecordBatch.from_arrays(
+                    [ids, pa.array(np.arange(row, row + len(texts))), pa.array([len(words) for words in texts], pa.int64()),
+                     pa.array(known, pa.int64()), pa.array(base, pa.float64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), others),
+                     pa.array(scores, pa.float64()), pa.array(keys, pa.list_(pa.int64()))],
+                    ["doc_id", "row", "n_tokens", "known", "base", "rare", "score", "keys"])
+                row += len(texts)
 
     first = staged(rows.mapInArrow(scored, f"doc_id {id_kind}, row long, n_tokens long, known long, base double, "
                                            "rare array<struct<word:binary,times:long>>, score double, keys array<long>"), "scored")
