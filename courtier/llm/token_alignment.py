@@ -31,8 +31,8 @@ from courtier.sources.executor_code import ship_by_value
 
 ship_by_value(sys.modules[__name__])
 
-#: Texts whose words are aligned together, in characters; a longer text comes alone.
-TEXT_AT_ONCE = 16_000_000
+#: Texts whose words are aligned together, in bytes; a longer text comes alone.
+TEXT_AT_ONCE = 5_000_000
 #: Words that are encoded together.
 WORDS_IN_LINE = 500
 #: Distinct pairs that are numbered, and sent to all workers, at once.
