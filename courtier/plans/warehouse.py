@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from courtier.operators import conform, marts
 from courtier.plans.churn import run_churn
 from courtier.session import ensure_checkpoint_dir, new_run_dir
 from courtier.sources.exports import AGENT_ROSTER, DEAL_EXPORT, MANDATE_EXPORT, ORDER, in_file_order, read_table
-from courtier.sources.warehouse import load_table, load_warehouse, store_table, warehouse_summary
+from courtier.sources.warehouse import Warehouse, load_table, store_table, warehouse_summary
 
 EXPORTS = (AGENT_ROSTER, DEAL_EXPORT, MANDATE_EXPORT)
 MART_TABLES = ("dim_agent", "fact_deal", "mart_agent_month", "mart_funnel", "mart_churn_pred")
@@ -113,7 +115,7 @@ def read_aliases(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return json.loads(spark.read.text(path, wholetext=True).first()[0])
 
 
-def build_marts_job(tables: dict[str, DataFrame], mart_dir: str, agents_table: str | None = None,
+def build_marts_job(tables: Mapping[str, DataFrame], mart_dir: str, agents_table: str | None = None,
                     deals_table: str | None = None, seed: int = 42, summary: DataFrame | None = None,
                     aliases: dict[str, list[str]] | None = None, day_first: bool = False) -> DataFrame:
     """Warehouse tables to dim_agent, fact_deal and the three marts.
@@ -144,7 +146,8 @@ def build_marts_job(tables: dict[str, DataFrame], mart_dir: str, agents_table: s
     churn.predictions.write.mode("overwrite").parquet(f"{out}/mart_churn_pred")
     sources = spark.createDataFrame([("dim_agent", agents_name), ("fact_deal", deals_name)],
                                     "table string, source string")
-    summary = warehouse_summary(spark, out).where(F.col("table").isin(*MART_TABLES))
+    counts = [spark.read.parquet(f"{out}/{name}").agg(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows")) for name in MART_TABLES]
+    summary = reduce(DataFrame.unionAll, counts)
     return summary.join(sources, "table", "left").select("table", "rows", "source")
 
 
@@ -157,9 +160,8 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_marts_from_warehouse(spark: SparkSession, warehouse_dir: str, mart_dir: str, **kwargs) -> DataFrame:
     """Build the marts from every table of a stored warehouse.
 
-    The candidates are scored from one metadata-only count over all stored
-    tables, however many there are.
+    The candidates are scored from the catalogue, however many there are.
     """
     ensure_checkpoint_dir(spark)
     summary = warehouse_summary(spark, warehouse_dir).checkpoint(eager=True)
-    return build_marts_job(load_warehouse(spark, warehouse_dir, ordered=True), mart_dir, summary=summary, **kwargs)
+    return build_marts_job(Warehouse(spark, warehouse_dir, ordered=True), mart_dir, summary=summary, **kwargs)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from courtier.plans.ingest import MANIFEST, stage_rows, write_tables
+from courtier.plans.ingest import stage_rows, write_manifest, write_tables
 from courtier.session import ensure_checkpoint_dir
 from courtier.sources import landing as lf
 from courtier.streaming.store import MergedTable, read_or_empty
@@ -44,12 +44,11 @@ def start_landing_ingest(listing: DataFrame, warehouse_dir: str, staging_dir: st
         stage = f"{staging_dir.rstrip('/')}/batch={batch_id}"
         rows = stage_rows(batch, stage)
         summaries = lf.table_summaries(rows, batch).select(*WINNER_COLUMNS).checkpoint(eager=True)
-        summaries.select("file_id", "sheet", "source_file", "table", "rows", "cols").write.mode("overwrite").json(
-            f"{wh}/{MANIFEST}/batch={batch_id}")
+        write_manifest(summaries, wh, f"/batch={batch_id}")
         store.merge(summaries, lambda old, new: _best(new if old is None else old.unionByName(new)))
         new_ids = summaries.select("file_id").distinct()
         won = read_or_empty(store, WINNER_SCHEMA).join(new_ids, "file_id")
-        write_tables(spark, stage, won.select("table", "file_id", "sheet_pos", "cols").collect(), wh)
+        write_tables(rows, won, wh)
 
     writer = listing.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(ingest_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -13,7 +13,8 @@ from courtier.plans import streams
 from courtier.sources import landing as lf
 from courtier.functions.naming import clean_headers
 from courtier.sources.decoders import decode_tables, number_text
-from courtier.sources.warehouse import load_warehouse
+from courtier.session import new_run_dir
+from courtier.sources.warehouse import Warehouse
 
 LANDING_SCHEMA = ("file_id bigint, origin string, path string, size_bytes bigint, modified_at timestamp_ntz, "
                   "content binary")
@@ -127,7 +128,7 @@ def test_discovery_names_and_winners(spark, tmp_dir):
     assert win == {"a": ("DataRaw/a.csv", 1, ["agent_id", "e_mail"]), "B": ("DataRaw/sub/B.CSV", 2, ["agent_id", "e_mail"]),
                    "ventes__2024_t1": ("DataRaw/Ventes.xlsx", 1, ["a"]),
                    "ventes__données_brutes": ("DataRaw/Ventes.xlsx", 1, ["b"])}
-    tables = load_warehouse(spark, wh)
+    tables = Warehouse(spark, wh)
     assert [tuple(r) for r in tables["a"].collect()] == [("A1", "x@y")]
     manifest = spark.read.json(f"{wh}/_manifest")
     assert manifest.count() == 5
@@ -142,6 +143,16 @@ def test_stream_ingest_equals_batch_ingest(spark, sf01):
     assert batch == stream and len(batch) > 0
 
 
+def test_manifest_is_stored(spark, sf001, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ingest_plans, "new_run_dir", lambda session, job: stored.append(new_run_dir(session, job)) or stored[-1])
+    got = ingest_plans.ingest_manifest(spark, sf001)
+    records = spark.read.json(f"{stored[0]}/warehouse/_manifest")
+    assert records.count() == got.count() > 0 and set(records.columns) == set(got.columns)
+    assert {(r.file_id, r.sheet): (r.table, r.rows, r.cols) for r in records.collect()} == {
+        (r.file_id, r.sheet): (r.table, r.rows, r.cols) for r in got.collect()}
+
+
 def test_remote_folder_scan(spark):
     landing = landing_df(spark, [("drive", "drive://f/x.csv", b"a\n1\n"), ("drive", "drive://f/Y.CSV", b"a\n"),
                                  ("drive", "drive://f/w.xlsx", b""), ("drive", "drive://f/n.pdf", b""),

@@ -4,7 +4,8 @@ import pytest
 
 from courtier.operators import conform
 from courtier.plans import warehouse as wh_plans
-from courtier.sources.warehouse import load_table, store_table, warehouse_summary
+from courtier.sources import warehouse
+from courtier.sources.warehouse import Warehouse, load_table, store_table, warehouse_summary
 
 
 def test_sink_replaces_table(spark, sf01):
@@ -80,3 +81,38 @@ def test_table_names_with_glob_characters(spark, tmp_dir):
         assert load_table(spark, tmp_dir, name).count() == 3
     got = {r["table"]: r["rows"] for r in warehouse_summary(spark, tmp_dir).collect()}
     assert got == {"Ventes [2024]": 3, "plan {a,b}": 3, "x*y?": 3}
+
+
+def test_stop_before_the_commit_keeps_the_earlier_tables(spark, tmp_dir, monkeypatch):
+    old, new = spark.range(3).selectExpr("cast(id as string) as a"), spark.range(50).selectExpr("id as b")
+    rows = "table string, row_idx long, values array<string>"
+    kinds = "table string, rows long, cols array<string>"
+    store_table(old, tmp_dir, "t")
+    warehouse.store_text_tables(spark.createDataFrame([("u", 0, [" x "]), ("u", 1, [None])], rows),
+                                spark.createDataFrame([("u", 2, ["a"]), ("none", 0, ["a", "b"])], kinds), tmp_dir)
+    with monkeypatch.context() as stopped:
+        def stop(*_):
+            raise KeyboardInterrupt
+        stopped.setattr(warehouse, "commit", stop)
+        for write in (lambda: store_table(new, tmp_dir, "t"),
+                      lambda: warehouse.store_text_tables(spark.createDataFrame([("u", 0, ["y"])], rows),
+                                                          spark.createDataFrame([("u", 1, ["c"])], kinds), tmp_dir)):
+            with pytest.raises(KeyboardInterrupt):
+                write()
+    tables = Warehouse(spark, tmp_dir)
+    assert {name: (df.columns, df.count()) for name, df in tables.items()} == {"t": (["a"], 3), "u": (["a"], 2), "none": (["a", "b"], 0)}
+    assert [r.a for r in tables["u"].collect()] == ["x", None]
+    store_table(new, tmp_dir, "t")
+    assert load_table(spark, tmp_dir, "t").columns == ["b"] and load_table(spark, tmp_dir, "t").count() == 50
+
+
+def test_many_tables_take_few_jobs(spark, tmp_dir):
+    names = [f"t{i}" for i in range(300)]
+    rows = spark.createDataFrame([(n, r, [n, str(r)]) for n in names for r in range(3)], "table string, row_idx long, values array<string>")
+    tables = spark.createDataFrame([(n, 3, ["name", "number"]) for n in names], "table string, rows long, cols array<string>")
+    spark.sparkContext.setJobGroup("many-tables", "")
+    warehouse.store_text_tables(rows, tables, tmp_dir)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("many-tables")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 20
+    assert [tuple(r) for r in load_table(spark, tmp_dir, "t299").orderBy("number").collect()] == [("t299", str(r)) for r in range(3)]
