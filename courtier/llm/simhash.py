@@ -16,7 +16,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtier.llm.components import smallest_reachable
@@ -57,17 +57,24 @@ def fingerprint(text: str, shingle: int) -> int:
     return sum(1 << int(bit) for bit in np.flatnonzero(2 * counts > total))
 
 
+def row_keys(text: str, id_col: str) -> list[Column]:
+    """Two hashes that tell rows apart by id and text; equal rows share them."""
+    both = F.col(f"`{id_col}`"), F.col(f"`{text}`")
+    return [F.xxhash64(F.lit(seed), *both).alias(name) for seed, name in enumerate(("key", "key_2"))]
+
+
 def with_fingerprints(docs: DataFrame, text: str = "text", id_col: str = "doc_id", shingle: int = 4) -> DataFrame:
-    """(doc_id, print): the 64-bit fingerprint as a signed long, of whole texts; null counts as empty."""
-    rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
+    """(doc_id, print, key, key_2): the 64-bit fingerprint as a signed long, of whole texts; null counts as empty."""
+    rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"), *row_keys(text, id_col))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.fromiter((fingerprint(t.as_py(), shingle) for t in batch.column(1)), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64)), *batch.columns[2:]],
+                                             ["doc_id", "print", "key", "key_2"])
 
     kind = dict(rows.dtypes)["doc_id"]
-    return rows.mapInArrow(hashed, f"doc_id {kind}, print long")
+    return rows.mapInArrow(hashed, f"doc_id {kind}, print long, key long, key_2 long")
 
 
 def blocks(max_bits: int, match: int) -> list[int]:
@@ -215,6 +222,18 @@ def near_links(prints: DataFrame, max_bits: int, per_root: int = PER_ROOT, per_t
             .mapInArrow(joined, "node long, root long").distinct())
 
 
+def grouped(docs: DataFrame, node: Column, shingle: int, max_bits: int, text: str, id_col: str, per_root: int, per_task: int) -> DataFrame:
+    """(doc_id, print, key, key_2, group): ``group`` is the smallest ``node`` of the group.
+
+    ``node`` numbers fingerprints; those with the same number count as linked.
+    """
+    prints = staged(with_fingerprints(docs, text, id_col, shingle), "fingerprints")
+    distinct = staged(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")).withColumn("node", node), "distinct-fingerprints")
+    roots_of = smallest_reachable(staged(near_links(distinct, max_bits, per_root, per_task), "fingerprint-links"))
+    named = distinct.join(roots_of, "node", "left").select("print", F.coalesce("root", "node").alias("group"))
+    return prints.join(named, "print")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4, text: str = "text",
                           id_col: str = "doc_id", per_root: int = PER_ROOT, per_task: int = PER_TASK) -> DataFrame:
     """(doc_id, print, component_id) for every document.
@@ -225,27 +244,26 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
     null id join the group they belong to without naming it.  Rows with one id
     count as one document; all of them are returned.  Ids are integers below 2**62.
     """
-    prints = staged(with_fingerprints(docs, text, id_col, shingle), "fingerprints")
-    distinct = staged(prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-                      .withColumn("node", F.coalesce(
-                          F.col("first_id").cast("long"), F.col("print").bitwiseAND(F.lit(NAMELESS - 1)) + F.lit(NAMELESS))),
-                      "distinct-fingerprints")
-    groups = smallest_reachable(staged(near_links(distinct, max_bits, per_root, per_task), "fingerprint-links"))
-    named = distinct.join(groups, "node", "left").select(
-        "print", F.when(F.coalesce("root", "node") < NAMELESS, F.coalesce("root", "node")).alias("component_id"))
-    return prints.join(named, "print")
+    by_id = F.coalesce(F.col("first_id").cast("long"), F.col("print").bitwiseAND(F.lit(NAMELESS - 1)) + F.lit(NAMELESS))
+    groups = grouped(docs, by_id, shingle, max_bits, text, id_col, per_root, per_task)
+    return groups.select("doc_id", "print", F.when(F.col("group") < NAMELESS, F.col("group")).alias("component_id"))
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def drop_near_copies(docs: DataFrame, shingle: int = 4, max_bits: int = 4, text: str = "text", id_col: str = "doc_id",
+                     per_root: int = PER_ROOT, per_task: int = PER_TASK) -> DataFrame:
     """One document of each group, that with the smallest id, with the columns it came with.
 
-    Rows without an id stay.
+    Rows are told apart by id and text: if an id has several texts, each is judged in the
+    group it belongs to, and groups that share only an id stay apart.  A row without an id
+    stays only in a group without ids.  Equal rows stay or go together.
     """
-    groups = near_duplicate_groups(docs, id_col=id_col, **options)
-    dropped = staged(groups.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("dropped_id"))
-                     .distinct(), "near-copies")
-    rows = docs.select(as_record(docs))
-    return (rows.join(dropped, F.col(f"record.`{id_col}`") == F.col("dropped_id"), "left_anti").select("record.*"))
+    groups = staged(grouped(docs, F.col("print"), shingle, max_bits, text, id_col, per_root, per_task), "near-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key", "key_2")).alias("first")
+    kept = groups.groupBy("group").agg(first)
+    dropped = staged(groups.join(kept, "group").where((F.col("key") != F.col("first.key")) | (F.col("key_2") != F.col("first.key_2")))
+                     .select("key", "key_2").distinct(), "near-copies")
+    rows = docs.select(as_record(docs), *row_keys(text, id_col))
+    return rows.join(dropped, ["key", "key_2"], "left_anti").select("record.*")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
