@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtier.session import ensure_checkpoint_dir, new_run_dir
-from courtier.sources.exports import DEAL_EXPORT, LANDING_FILES, data_columns, read_table, table_path
-from courtier.streaming import deals, landing
+from courtier.plans import sql_expressions as sx
+from courtier.sources.exports import DEAL_EXPORT, LANDING_FILES, MANDATE_EXPORT, data_columns, read_table, table_path
+from courtier.streaming import agents, deals, landing
 
 
 def watched(path: str) -> str:
@@ -76,3 +77,31 @@ def landing_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     q = landing.start_landing_ingest(listing, f"{run}/warehouse", f"{run}/staging", f"{run}/_checkpoint")
     q.awaitTermination()
     return landing.winners(spark, f"{run}/warehouse")
+
+
+def quiet_agent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agents who signed nothing for 90 days, kept by a stream over the deal export."""
+    run = new_run_dir(spark, "quiet-agents")
+    lines = deals.deal_lines(spark, watched(table_path(data_dir, DEAL_EXPORT)), base_path=data_dir)
+    agents.start_signing_days(lines, f"{run}/days", f"{run}/_checkpoint").awaitTermination()
+    return agents.alerts(spark, f"{run}/days")
+
+
+MANDATE_DEAL_MATCH_SQL = f"""
+WITH m AS (SELECT DISTINCT {sx.clean('id_mandat')} AS id_mandat, CAST({sx.timestamp('date_mandat')} AS DATE) AS mandated_on FROM mandate_export),
+     d AS (SELECT DISTINCT {sx.clean('id_mandat')} AS on_mandate, id_compromis, CAST({sx.timestamp('date_compromis')} AS DATE) AS signed_on
+           FROM deal_export)
+SELECT id_mandat, id_compromis, mandated_on, signed_on, CAST(signed_on - mandated_on AS INTEGER) AS days
+FROM m JOIN d ON id_mandat = on_mandate AND signed_on - mandated_on BETWEEN 0 AND 365
+"""
+
+
+def mandate_deal_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mandates matched to the agreements signed on them within a year, both exports read as streams."""
+    run = new_run_dir(spark, "mandate-matches")
+    schema = spark.read.parquet(table_path(data_dir, MANDATE_EXPORT)).schema
+    mandates = spark.readStream.schema(schema).option("basePath", data_dir).parquet(watched(table_path(data_dir, MANDATE_EXPORT)))
+    lines = deals.deal_lines(spark, watched(table_path(data_dir, DEAL_EXPORT)), base_path=data_dir)
+    query = agents.start_mandate_matches(mandates, lines, f"{run}/matches", f"{run}/_checkpoint")
+    query.awaitTermination()
+    return spark.read.schema("id_mandat string, id_compromis string, mandated_on date, signed_on date, days int").parquet(f"{run}/matches")
