@@ -42,6 +42,11 @@ SLICE, FAN_IN = 1 << 16, 16
 #: One pair of ids as one number: the first vocabulary's id times this, plus the second's.
 SECOND_IDS = 1 << 24
 
+#: A blank with other characters than white space on both sides, and signs that a text may have different ones.
+LONE_BLANK = re.compile(r"(?<=\S) (?=\S)")
+BESIDE_BLANK = "  ", " \n", "\n ", " \t", "\t "
+RARE_SPACE = re.compile(r"[^\S \n\t]")
+
 U = np.uint64
 
 
@@ -81,43 +86,48 @@ class Aligner:
         self.length_b = np.array(list(map(len, self.bytes_b)))
         self.said = np.array([f"{i}{end}" for ends, ids in ((",|", self.bytes_a), (",;", self.bytes_b))
                               for end in ends for i in range(len(ids))], object)
-        by_word = not any("▁" in n.lstrip("▁") for n in names)
-        self.cuts = re.compile(r"(?<=\S) (?=\S)" if by_word else r"(?!)")
+        self.by_word = not any("▁" in n.lstrip("▁") for n in names)
+
+    def words(self, text: str) -> list[str]:
+        """Stretches that can be encoded apart: the text without the blanks between two other characters."""
+        if not text:
+            return []
+        if not self.by_word:
+            return [text]
+        uneven = text[0].isspace() or text[-1].isspace() or any(pair in text for pair in BESIDE_BLANK) or RARE_SPACE.search(text)
+        return LONE_BLANK.split(text) if uneven else text.split(" ")
 
     def align(self, texts: list[str], with_groups: bool) -> Aligned:
-        number: dict[str, int] = {}
-        held = [[number.setdefault(w, len(number)) for w in self.cuts.split(text)] if text else [] for text in texts]
-        words, a, b, wrong = self.spell(list(number))
-        place = np.empty(len(words), np.int64)
-        place[np.fromiter(map(number.__getitem__, words), np.int64, len(words))] = np.arange(len(words))
+        own = [self.words(text) for text in texts]
+        every = [w for words in own for w in words]
+        words, a, b, wrong = self.spell(list(dict.fromkeys(every)))
+        number = dict(zip(words, range(len(words))))
+        held = np.split(np.fromiter(map(number.__getitem__, every), np.int64, len(every)), np.cumsum([len(w) for w in own])[:-1])
+        if wrong:
+            unspelled = [number[w] for w in wrong]
+            held = [None if np.isin(words_of_text, unspelled).any() else words_of_text for words_of_text in held]
         flat_a, flat_b = np.array(a, np.int64), np.array(b, np.int64)
         ends_a, ends_b = np.cumsum(self.length_a[flat_a]), np.cumsum(self.length_b[flat_b])
-        ends_of_words = np.cumsum([0 if w in wrong else len(w.encode()) + 1 for w in words])
-        n_a, n_b = (np.bincount(np.searchsorted(ends_of_words, e), minlength=len(words)) for e in (ends_a, ends_b))
+        ends_of_words = np.cumsum([0 if w in wrong else len(w.encode()) + 1 for w in words], dtype=np.int64)
+        # For each byte, whether a token of either vocabulary ends there, and how many have ended so far.
+        is_end_a, is_end_b = np.zeros((2, int(ends_of_words[-1] if words else 0) + 1), bool)
+        is_end_a[ends_a] = is_end_b[ends_b] = True
+        so_far_a, so_far_b, links, groups = (np.cumsum(x) for x in (is_end_a, is_end_b, is_end_a | is_end_b, is_end_a & is_end_b))
         # Between two neighbouring ends, of either vocabulary, lies exactly one link.
-        ends = np.union1d(ends_a, ends_b)
-        of_a, of_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
-        pairs = flat_a[of_a] * SECOND_IDS + flat_b[of_b]
-        # Words end where both vocabularies have an end, so groups stay inside them.
-        both = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        last_a, last_b = np.searchsorted(ends_a, both), np.searchsorted(ends_b, both)
-        n_groups = np.bincount(np.searchsorted(ends_of_words, both), minlength=len(words))
-        groups = []
+        ends = np.flatnonzero(is_end_a | is_end_b)
+        pairs = flat_a[so_far_a[ends - 1]] * SECOND_IDS + flat_b[so_far_b[ends - 1]]
+        n_a, n_b, n_links, n_groups = (np.diff(x[ends_of_words], prepend=0) for x in (so_far_a, so_far_b, links, groups))
+        said = []
         if with_groups:
             # Each group has its first tokens, then its second ones; the last token of either kind ends with another mark.
-            before_a, before_b = np.append(0, last_a + 1), np.append(0, last_b + 1)
-            said = np.empty(len(a) + len(b), np.int64)
-            ends_group = np.isin(np.arange(len(a)), last_a, assume_unique=True)
-            said[np.arange(len(a)) + before_b[np.searchsorted(both, ends_a)]] = flat_a + ends_group * len(self.bytes_a)
-            ends_group = np.isin(np.arange(len(b)), last_b, assume_unique=True)
-            said[np.arange(len(b)) + before_a[np.searchsorted(both, ends_b) + 1]] = (
-                flat_b + ends_group * len(self.bytes_b) + 2 * len(self.bytes_a))
-            parts, edges = self.said[said].tolist(), [0, *np.cumsum(n_a + n_b).tolist()]
-            groups = ["".join(parts[i:j]) for i, j in zip(edges, edges[1:])]
-        unspelled = {number[w] for w in wrong}
-        texts_words = [None if unspelled and not unspelled.isdisjoint(own) else place[np.array(own, np.int64)]
-                       for own in held]
-        return Aligned(texts_words, n_a, n_b, n_groups, pairs, np.searchsorted(ends_of_words, ends), groups)
+            both = np.flatnonzero(is_end_a & is_end_b)
+            before_a, before_b = np.append(0, so_far_a[both]), np.append(0, so_far_b[both])
+            order = np.empty(len(a) + len(b), np.int64)
+            order[np.arange(len(a)) + before_b[groups[ends_a - 1]]] = flat_a + is_end_b[ends_a] * len(self.bytes_a)
+            order[np.arange(len(b)) + before_a[groups[ends_b - 1] + 1]] = flat_b + is_end_a[ends_b] * len(self.bytes_b) + 2 * len(self.bytes_a)
+            parts, edges = self.said[order].tolist(), [0, *np.cumsum(n_a + n_b).tolist()]
+            said = ["".join(parts[i:j]) for i, j in zip(edges, edges[1:])]
+        return Aligned(held, n_a, n_b, n_groups, pairs, np.repeat(np.arange(len(words)), n_links), said)
 
     def spell(self, words: list[str]) -> tuple[list[str], list[int], list[int], set[str]]:
         """The words in a new order, the tokens of both vocabularies for all of them, and words without tokens.
