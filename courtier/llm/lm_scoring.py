@@ -34,12 +34,12 @@ FREQUENT_SHARE = 1e-5
 #: Keys of one segment, before equal ones are added up.
 KEYS_PER_SEGMENT = 2_000_000
 #: Keys, or different words, that a counting task holds before it hands on their counts.
-KEYS_AT_ONCE = 3_000_000
-WORDS_AT_ONCE = 500_000
+KEYS_AT_ONCE = 1_500_000
+WORDS_AT_ONCE = 250_000
 #: Texts that are looked up together.
-TEXT_BYTES_AT_ONCE = 4 << 20
+TEXT_BYTES_AT_ONCE = 2 << 20
 #: Filter bits for each entry, and bits that an entry sets in its 64-bit word.
-BITS_PER_ENTRY, BITS_SET = 11, 5
+BITS_PER_ENTRY, BITS_SET = 10, 5
 #: Least count of each level; each is about 1.5 times the one before.
 LEVELS = np.unique(np.ceil(1.5 ** np.arange(100)).astype(np.int64))
 #: Neither is a word: they mark where a text starts and ends.
