@@ -34,12 +34,13 @@ FREQUENT_SHARE = 1e-5
 #: Keys of one segment, before equal ones are added up.
 KEYS_PER_SEGMENT = 2_000_000
 #: Keys, or different words, that a counting task holds before it hands on their counts.
-KEYS_AT_ONCE = 1_500_000
+KEYS_AT_ONCE = 2_000_000
 WORDS_AT_ONCE = 250_000
 #: Texts that are looked up together.
-TEXT_BYTES_AT_ONCE = 2 << 20
-#: Filter bits for each entry, and bits that an entry sets in its 64-bit word.
-BITS_PER_ENTRY, BITS_SET = 10, 5
+TEXT_BYTES_AT_ONCE = 4 << 20
+#: Filter bits for each entry, which sets four bits of one 64-bit word: two for each of two 12-bit numbers.
+BITS_PER_ENTRY = 10
+TWO_BITS = (np.uint64(1) << np.arange(4096, dtype=np.uint64) % np.uint64(64)) | (np.uint64(1) << np.arange(4096, dtype=np.uint64) // np.uint64(64))
 #: Least count of each level; each is about 1.5 times the one before.
 LEVELS = np.unique(np.ceil(1.5 ** np.arange(100)).astype(np.int64))
 #: Neither is a word: they mark where a text starts and ends.
@@ -93,9 +94,7 @@ def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
 def entries(keys: np.ndarray, level: int, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """For each key at a level, its word among ``size`` words and the bits that it sets there."""
     mixed = scrambled(keys + U(level * 0x632BE59BD9B4E019 & (1 << 64) - 1))
-    bits = np.zeros(len(keys), U)
-    for i in range(BITS_SET):
-        bits |= U(1) << ((mixed >> U(6 * i)) & U(63))
+    bits = TWO_BITS[mixed & U(4095)] | TWO_BITS[(mixed >> U(12)) & U(4095)]
     return ((mixed >> U(32)) * np.asarray(size, U)) >> U(32), bits
 
 
