@@ -117,12 +117,14 @@ def read_aliases(spark: SparkSession, path: str) -> dict[str, list[str]]:
 
 def build_marts_job(tables: Mapping[str, DataFrame], mart_dir: str, agents_table: str | None = None,
                     deals_table: str | None = None, seed: int = 42, summary: DataFrame | None = None,
-                    aliases: dict[str, list[str]] | None = None, day_first: bool = False) -> DataFrame:
+                    aliases: dict[str, list[str]] | None = None, day_first: bool = False,
+                    observation_months: int = 6) -> DataFrame:
     """Warehouse tables to dim_agent, fact_deal and the three marts.
 
     ``tables`` must carry ``_order``.  The agents and deals tables are chosen
     by score unless named; ``aliases`` replaces the column names looked for, and
-    ``day_first`` reads 3/4/2024 as 3 April.  Each output replaces its earlier version, so a
+    ``day_first`` reads 3/4/2024 as 3 April.  Churn is predicted from an agent's
+    first ``observation_months`` months.  Each output replaces its earlier version, so a
     rerun after a stop overwrites partial outputs.  Later steps read the
     stored dimension and fact back rather than recomputing them.  fact_deal
     keeps its file order in the hidden ``_order`` column.
@@ -142,7 +144,7 @@ def build_marts_job(tables: Mapping[str, DataFrame], mart_dir: str, agents_table
     marts.agent_month(marts.agent_month_rollup(facts), dim).write.mode("overwrite").parquet(f"{out}/mart_agent_month")
     marts.monthly_funnel(facts).write.mode("overwrite").parquet(f"{out}/mart_funnel")
     agent_month_df = spark.read.parquet(f"{out}/mart_agent_month")
-    churn = run_churn(dim, agent_month_df, seed=seed, membership_dir=f"{out}/{MEMBERSHIP}")
+    churn = run_churn(dim, agent_month_df, seed=seed, window_months=observation_months, membership_dir=f"{out}/{MEMBERSHIP}")
     churn.predictions.write.mode("overwrite").parquet(f"{out}/mart_churn_pred")
     sources = spark.createDataFrame([("dim_agent", agents_name), ("fact_deal", deals_name)],
                                     "table string, source string")

@@ -174,7 +174,7 @@ def value_text(v):
     if isinstance(v, bool):
         return "true" if v else "false"
     if isinstance(v, float):
-        return None if math.isnan(v) else number_text(v)
+        return "NaN" if math.isnan(v) else number_text(v)
     if isinstance(v, bytes):
         return v.decode("utf-8", "replace")
     if hasattr(v, "isoformat"):
@@ -204,6 +204,8 @@ def _files(batches):
     for pdf in batches:
         for file_id, kind, content in zip(pdf["file_id"], pdf["kind"], pdf["content"]):
             try:
+                if content is None:
+                    raise ValueError("its contents can't be read")
                 yield int(file_id), decode_tables(kind, bytes(content)), None
             except Exception as exc:  # an unreadable file is reported, not fatal
                 yield int(file_id), None, f"{type(exc).__name__}: {exc}"

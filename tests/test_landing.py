@@ -183,7 +183,8 @@ def test_folder_of_raw_files(spark, tmp_dir):
     files = {"raw/a/agents.CSV": "id_conseiller,email,departement,date_entree\nA1,a@x.example,75,2020-01-01\n",
              "raw/b/c/ventes.csv": 'id_conseiller,date_compromis,date_acte,honoraires_ht,commentaire\n'
                                    'A1,2024-01-05,,100,"one, ""two""\nthree"\nA1,2024-01-09,2024-03-01,50.5,\nA2,,,7,\n',
-             "raw/b/notes.txt": "not a table", "raw/b/broken.xlsx": "not a workbook"}
+             "raw/b/notes.txt": "not a table", "raw/b/broken.xlsx": "not a workbook", "raw/.DS_Store": "",
+             "raw/_old.csv": "a\n1\n", "raw/b/_more/.d/kept Ä%20.csv": "a\n1\n2\n"}
     for name, text in files.items():
         os.makedirs(os.path.dirname(f"{tmp_dir}/{name}"), exist_ok=True)
         with open(f"{tmp_dir}/{name}", "w", encoding="utf-8") as f:
@@ -191,4 +192,11 @@ def test_folder_of_raw_files(spark, tmp_dir):
     got = folder_report(spark, f"{tmp_dir}/raw", f"{tmp_dir}/out", agents_table="agents", deals_table="ventes")
     assert {(r.ym, r.compromises, r.deeds, str(r.fees_ht)) for r in got.collect()} == {("2024-01", 2, 1, "150.50"), (None, 0, 0, "7.00")}
     reasons = {os.path.basename(r.path) for r in spark.read.json(f"{tmp_dir}/out/warehouse/_unreadable").collect()}
-    assert reasons == {"notes.txt", "broken.xlsx"}
+    assert reasons == {"notes.txt", "broken.xlsx", ".DS_Store"}
+    manifest = {r.table: r.rows for r in spark.read.json(f"{tmp_dir}/out/warehouse/_manifest").collect()}
+    assert manifest == {"agents": 1, "ventes": 3, "_old": 1, "kept Ä%20": 2}
+
+
+def test_stored_nan_is_not_missing():
+    [(_, _, headers, rows)] = decode_tables("parquet", parquet_bytes({"x": pa.array([1.5, float("nan"), None])}))
+    assert (headers, dict(rows)) == (["x"], {0: ["1.5"], 1: ["NaN"], 2: [None]})

@@ -1,12 +1,14 @@
 """Trends over time, worked by hand on a few made-up agents and agreements."""
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from courtier.operators import conform, reports, trends, upsert
 from courtier.plans import trends as plans
+from courtier.plans.churn import churn_run
 from helpers import assert_same_rows
 
 FACTS = "agent_id string, compromise_signed_at timestamp_ntz, deed_at timestamp_ntz, fees_ht decimal(18,2), ym string"
@@ -72,6 +74,19 @@ def test_latest_line_wins(spark):
     assert {(r.id_compromis, r.note) for r in merged.collect()} == want
 
 
+def test_churn_evaluation_counts_all_pairs(spark, sf01, tmp_dir):
+    got = plans.churn_evaluation(spark, sf01).collect()
+    run = churn_run(spark, sf01, membership_dir=f"{tmp_dir}/membership")
+    part = {r.agent_id: (r.part, r.churned) for r in run.split.collect()}
+    rows = [(r.churn_proba, part[r.agent_id][1]) for r in run.predictions.collect() if part.get(r.agent_id, ("",))[0] == "test"]
+    stayed, left = ([p for p, churned in rows if churned == label] for label in (0, 1))
+    pairs = [(a > b) + (a == b) / 2 for a in left for b in stayed]
+    trained = [churned for kind, churned in part.values() if kind == "train"]
+    share = sum(trained) / len(trained)
+    losses = [-sum(math.log(p if churned else 1 - p) for p, churned in scored) / len(rows) for scored in (rows, [(share, c) for _, c in rows])]
+    assert [tuple(r) for r in got] == [(len(rows), len(left), pytest.approx(sum(pairs) / len(pairs)), *map(pytest.approx, losses))]
+
+
 def test_empty_department_choice_keeps_all(spark):
     df = spark.createDataFrame([("01",), ("75",), (None,)], "department string")
     assert reports.department_filter(df, []).count() == 3 and reports.department_filter(df, ["75"]).count() == 1
