@@ -67,7 +67,7 @@ def assign_shards(docs: DataFrame, shards: int = 24, text: str = "text", id_col:
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text and 8), ``text_crc32``,
     ``shard`` and ``slot`` (place in the shard, without gaps).  Equal texts share a
-    shard unless together they exceed an eighth of one.  A null text has no bytes; null
+    shard unless together they are larger than one.  A null text has no bytes; null
     and repeated ids are dealt like others.  Reruns agree.
     """
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
@@ -78,7 +78,7 @@ def assign_shards(docs: DataFrame, shards: int = 24, text: str = "text", id_col:
     records, total = keyed.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     ranges = max(shards * RANGES_PER_SHARD, records // RECORDS_PER_RANGE)
     share = max(total / ranges, 1.0)
-    whole = max(share, total / shards / 8)
+    whole = max(share, total / shards)
 
     def drawn(rows: DataFrame, round_: int, each: float) -> list[tuple]:
         """Keys drawn in proportion to size, about SAMPLED for every ``each`` bytes; a drawn key stands for its draw's share."""
@@ -96,16 +96,22 @@ def assign_shards(docs: DataFrame, shards: int = 24, text: str = "text", id_col:
             break
         splitters = np.union1d(splitters, more)
 
-    # A few thousand ranges, whatever the input: largest first, each to the emptiest shard.
+    # Largest first, each range to the emptiest shard.  Ranges with many more records than others, such as
+    # those of one short text, are numbered in several parts.
     load, starts, slots = [(0, s) for s in range(shards)], [0] * shards, []
     for r in sorted(sizes, key=lambda r: (-r["bytes"], r["range"])):
         held, shard = heapq.heappop(load)
-        slots.append((r["range"], shard, starts[shard]))
+        slots.append((r["range"], shard, starts[shard], r["n"] * len(sizes) // (2 * records) + 1))
         starts[shard] += r["n"]
         heapq.heappush(load, (held + r["bytes"], shard))
-    where = docs.sparkSession.createDataFrame(slots, "`range` int, shard int, first long")
-    place = F.row_number().over(Window.partitionBy("range").orderBy("high", "low", "doc_id")) - 1
-    return (ranged.join(F.broadcast(where), "range").withColumn("slot", F.col("first") + place)
+    where = docs.sparkSession.createDataFrame(slots, "`range` int, shard int, first long, parts long")
+    dealt = ranged.join(F.broadcast(where), "range").withColumn("part", F.pmod("low", "parts"))
+    # At most half as many parts again as there are ranges.
+    counts = dealt.groupBy("range", "part").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("range").orderBy("part")) - F.col("n")
+    offsets = staged(counts.select("range", "part", before.alias("before")), "shard-offsets")
+    place = F.row_number().over(Window.partitionBy("range", "part").orderBy("high", "low", "doc_id")) - 1
+    return (dealt.join(F.broadcast(offsets), ["range", "part"]).withColumn("slot", F.col("first") + F.col("before") + place)
             .select("doc_id", "size", "text_crc32", "shard", "slot"))
 
 
