@@ -11,8 +11,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import sys
-import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,38 +24,52 @@ from courtier.sources.executor_code import ship_by_value
 ship_by_value(sys.modules[__name__])
 
 END = "\r\n\r\n"
-#: Records per archive file; a task reads a file in pieces, so this bounds listings, not memory.
+#: Records per archive file.  One task reads a file, in pieces, so this bounds its time, not its memory.
 RECORDS_PER_FILE = 20_000
 RECORD = ("record_id string, page_id long, record_type string, payload_digest string, refers_to long, "
           "payload_bytes long, verified boolean, digest string, payload binary")
 
 
-def header(kind: str, page_id: Column, url: Column, digest: Column, refers_to: Column, length: Column) -> Column:
+def record_id(page_id: Column, digest: Column) -> Column:
+    """A URI for one payload of one page."""
+    return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(":"), F.substring(digest, 1, 32), F.lit(">"))
+
+
+def page_of(uri: str) -> int | None:
+    """The page id in a record's URI."""
+    number = uri.removeprefix("<urn:page:").split(":")[0]
+    return int(number) if number else None
+
+
+def header(kind: str, page_id: Column, url: Column, captured: Column, digest: Column, refers_to: Column, length: Column) -> Column:
     """The named fields of one WARC record, without the blank line behind them."""
     uri = F.regexp_replace(F.coalesce(url, F.lit("")), r"[\x00-\x20\x7F]", "%20")
-    fields = [F.lit(f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")),
-              F.lit(">\r\nWARC-Target-URI: "), uri, F.lit("\r\nWARC-Payload-Digest: sha256:"), digest]
+    fields = [F.lit(f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: "), record_id(page_id, digest), F.lit("\r\nWARC-Date: "), captured,
+              F.lit("\r\nWARC-Target-URI: "), uri, F.lit("\r\nWARC-Payload-Digest: sha256:"), digest]
     if kind == "revisit":
         fields += [F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-                         "\r\nWARC-Refers-To: <urn:page:"), F.coalesce(refers_to.cast("string"), F.lit("")), F.lit(">")]
+                         "\r\nWARC-Refers-To: "), record_id(refers_to, digest)]
     return F.concat(*fields, F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), length.cast("string"))
 
 
 def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, page_id: str = "page_id", url: str = "url",
-                  payload: str = "html") -> None:
+                  payload: str = "html", captured: str | None = None) -> None:
     """Write ``folder``/warc (gzipped WARC files) and ``folder``/headers (each page's own response header).
 
     A null payload counts as empty.  Payloads of at least ``least_bytes`` bytes
     are stored once, under the smallest page id that has them.  Repeated rows give
     repeated records; one page id may have several payloads.  A page without an id
-    keeps a response of its own.  Extra columns are left out.
+    keeps a response of its own.  Extra columns are left out.  ``captured`` names a
+    column with the time of each capture in UTC; pages without one bear the time of archiving.
     """
+    now = F.lit(datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    time = now if captured is None else F.coalesce(F.date_format(F.col(f"`{captured}`"), "yyyy-MM-dd'T'HH:mm:ss'Z'"), now)
     body = F.coalesce(F.col(f"`{payload}`"), F.lit(""))
-    rows = pages.select(F.col(f"`{page_id}`").alias("page_id"), F.col(f"`{url}`").alias("url"), body.alias("payload"),
+    rows = pages.select(F.col(f"`{page_id}`").alias("page_id"), F.col(f"`{url}`").alias("url"), time.alias("time"), body.alias("payload"),
                         F.sha2(body, 256).alias("digest"), F.octet_length(body).cast("long").alias("bytes"))
-    index = rows.select("page_id", "url", "digest", "bytes")
-    index.select("page_id", "digest", header("response", F.col("page_id"), F.col("url"), F.col("digest"), F.lit(None),
-                                             F.col("bytes")).alias("header")).write.parquet(f"{folder}/headers")
+    index = rows.select("page_id", "url", "time", "digest", "bytes")
+    own = F.col("page_id"), F.col("url"), F.col("time"), F.col("digest")
+    index.select("page_id", "digest", header("response", *own, F.lit(None), F.col("bytes")).alias("header")).write.parquet(f"{folder}/headers")
     spark = pages.sparkSession
     heads = spark.read.parquet(f"{folder}/headers").select("page_id", "digest")
     firsts = heads.groupBy("digest").agg(F.min("page_id").alias("first_page"), F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -63,28 +77,13 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, page_id:
         F.col("page_id").alias("again"), F.col("digest").alias("again_digest"), "first_page").distinct().write.parquet(f"{folder}/revisits")
     again = spark.read.parquet(f"{folder}/revisits")
     seen = F.col("first_page").isNotNull() & (F.col("bytes") >= least_bytes)
-    record = F.when(seen, F.concat(header("revisit", F.col("page_id"), F.col("url"), F.col("digest"), F.col("first_page"),
-                                          F.lit(0)), F.lit(END))).otherwise(
-        F.concat(header("response", F.col("page_id"), F.col("url"), F.col("digest"), F.lit(None), F.col("bytes")), F.lit(END),
-                 F.col("payload")))
+    record = F.when(seen, F.concat(header("revisit", *own, F.col("first_page"), F.lit(0)), F.lit(END))).otherwise(
+        F.concat(header("response", *own, F.lit(None), F.col("bytes")), F.lit(END), F.col("payload")))
     (rows.join(again, (F.col("page_id") == F.col("again")) & (F.col("digest") == F.col("again_digest")), "left").select(record.alias("value"))
      .write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE)
      .text(f"{folder}/warc"))
 
 
-def inflated(content: pa.Buffer, size: int = 1 << 20) -> Iterator[bytes]:
-    """Blocks of a gzip file, which may have several members."""
-    view, at, unzip = memoryview(content), 0, zlib.decompressobj(31)
-    rest = b""
-    while rest or at < len(view):
-        if not rest:
-            rest, at = bytes(view[at:at + size]), at + size
-        yield unzip.decompress(rest, size)
-        rest = unzip.unconsumed_tail or unzip.unused_data
-        if unzip.eof:
-            unzip = zlib.decompressobj(31)
-
-
 def records_of(blocks: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
     """(named fields, block) of each WARC record; lengths come from the headers, never from the contents."""
     held, mark = bytearray(), END.encode()
@@ -122,26 +121,25 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [part.split()[0] for part in RECORD.split(", ")]
         types = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.string(), pa.binary()]
-        for batch in batches:
-            for content in batch.column(0):
+        # The text source cuts files at every END, also those within payloads; a file's pieces come in order.
+        pieces = (piece.as_py() + END.encode() for batch in batches for piece in batch.column(0))
+        rows, held = [], 0
+        for fields, block in records_of(pieces):
+            response = fields["WARC-Type"] == "response"
+            rows.append((fields["WARC-Record-ID"], page_of(fields["WARC-Record-ID"]), fields["WARC-Type"],
+                         base64.b32encode(hashlib.sha1(block).digest()).decode() if response else None,
+                         page_of(fields.get("WARC-Refers-To", "")), len(block) if response else None,
+                         fields["WARC-Payload-Digest"] == "sha256:" + hashlib.sha256(block).hexdigest() if response else None,
+                         fields["WARC-Payload-Digest"].removeprefix("sha256:"), block if payloads and response else None))
+            held += len(block) if payloads else 0
+            if held > 1 << 24 or len(rows) >= 5_000:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
                 rows, held = [], 0
-                for fields, block in records_of(inflated(content.as_buffer())):
-                    own, other = (fields.get(k, "").removeprefix("<urn:page:").rstrip(">") for k in ("WARC-Record-ID", "WARC-Refers-To"))
-                    response = fields["WARC-Type"] == "response"
-                    rows.append((fields["WARC-Record-ID"], int(own) if own else None, fields["WARC-Type"],
-                                 base64.b32encode(hashlib.sha1(block).digest()).decode() if response else None,
-                                 int(other) if other else None, len(block) if response else None,
-                                 fields["WARC-Payload-Digest"] == "sha256:" + hashlib.sha256(block).hexdigest() if response else None,
-                                 fields["WARC-Payload-Digest"].removeprefix("sha256:"), block if payloads and response else None))
-                    held += len(block) if payloads else 0
-                    if held > 1 << 24 or len(rows) >= 5_000:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-                        rows, held = [], 0
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(f"{folder}/warc").select("content")
-    return files.mapInArrow(parsed, RECORD)
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    files = spark.read.option("lineSep", END).option("pathGlobFilter", "*.gz").text(f"{folder}/warc")
+    return files.select(F.col("value").cast("binary")).mapInArrow(parsed, RECORD)
 
 
 def original_records(spark: SparkSession, folder: str) -> DataFrame:
