@@ -29,10 +29,19 @@ NOTICES = [
     ("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license version 3", 0.0),
     ("lgpl", "gnu lesser general public license", "gnu lesser general public license", 0.0),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy", "hereby granted free", 0.6),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+     "without fee is hereby granted", 0.6),
     ("mpl", "this source code form is subject to the terms of the mozilla public license", "mozilla public license", 0.0),
 ]
+#: The usual notice of the GNU licence in its versions, and tags that name a licence by its identifier.
+NOTICES += [(f"gpl-{version}.0", notice, notice, 0.0) for version in (2, 3) for notice in (
+    f"gnu general public license as published by the free software foundation either version {version} of the license",
+    f"gnu general public license as published by the free software foundation version {version}")]
+NOTICES += [(label, f"spdx license identifier {words}", f"spdx license identifier {words}", 0.0) for label, words in [
+    ("agpl", "agpl"), ("apache-2.0", "apache 2 0"), ("bsd", "bsd"), ("gpl-2.0", "gpl 2 0"), ("gpl-3.0", "gpl 3 0"), ("isc", "isc"),
+    ("lgpl", "lgpl"), ("mit", "mit"), ("mpl", "mpl")]]
 #: Words too frequent to look up; their places count, their presence does not.
-FREQUENT = {"a", "and", "any", "in", "is", "of", "or", "the", "this", "to", "under", "with"}
+FREQUENT = {"a", "and", "any", "as", "in", "is", "of", "or", "the", "this", "to", "under", "with"}
 
 
 def postings(names: list, notices: list) -> list[tuple]:
@@ -42,7 +51,7 @@ def postings(names: list, notices: list) -> list[tuple]:
         words, must = notice.split(), key.split()
         at = next(i for i in range(len(words)) if words[i:i + len(must)] == must)
         rows += [(number, label, number < len(names), w, i, at <= i < at + len(must), least) for i, w in enumerate(words)
-                 if w not in FREQUENT or at <= i < at + len(must)]
+                 if w not in FREQUENT]
     return rows
 
 
