@@ -7,7 +7,8 @@ the mean count of what was entered at it.  Pairs are smoothed towards words.
 
 The filter consists of segments of bounded size whose number grows with the
 corpus.  Up to ``FILTER_BYTES`` in all, every worker gets the whole filter;
-beyond that, keys travel to the segment that answers for them.
+beyond that, keys travel to the segment that answers for them.  Keys always
+travel as sorted blocks, each key once for millions of tokens.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from courtier.llm.tables import documents, staged
 from courtier.sources.executor_code import ship_by_value
@@ -28,7 +30,7 @@ from courtier.sources.executor_code import ship_by_value
 ship_by_value(sys.modules[__name__])
 
 #: Largest filter that is sent whole to every worker.
-FILTER_BYTES = 128 << 20
+FILTER_BYTES = 16 << 20
 #: Words with at least this share of all tokens are frequent; so there are at most 1 / share of them.
 FREQUENT_SHARE = 1e-5
 #: Keys of one segment, before equal ones are added up.
@@ -38,6 +40,8 @@ KEYS_AT_ONCE = 2_000_000
 WORDS_AT_ONCE = 250_000
 #: Texts that are looked up together.
 TEXT_BYTES_AT_ONCE = 4 << 20
+#: Texts, on average, whose keys travel together to the segments.
+CHUNK_BYTES = 8 << 20
 #: Filter bits for each entry, which sets four bits of one 64-bit word: two for each of two 12-bit numbers.
 BITS_PER_ENTRY = 10
 TWO_BITS = (np.uint64(1) << np.arange(4096, dtype=np.uint64) % np.uint64(64)) | (np.uint64(1) << np.arange(4096, dtype=np.uint64) // np.uint64(64))
@@ -67,8 +71,6 @@ class WordHashes(dict):
     """Hash of each word, worked out once."""
 
     def __missing__(self, word: bytes) -> int:
-        from xxhash import xxh64_intdigest
-
         if len(self) > WORDS_AT_ONCE:
             self.clear()
         self[word] = number = xxh64_intdigest(word)
@@ -86,6 +88,12 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return scrambled(first * U(0x9E3779B97F4A7C15) + second) | U(1)
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """Ascending keys, each once: for millions of them, many times faster than ``np.unique``, which hashes them."""
+    keys = np.sort(keys)
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
+
+
 def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
     """Segments cut the range of keys into equal parts."""
     return ((keys >> U(32)) * U(segments)) >> U(32)
@@ -98,6 +106,31 @@ def entries(keys: np.ndarray, level: int, size: np.ndarray | int) -> tuple[np.nd
     return ((mixed >> U(32)) * np.asarray(size, U)) >> U(32), bits
 
 
+def as_planes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with their lowest bytes first, then the second ones, and so on: of small numbers, most planes are zero and compress away."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(column: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(U).ravel() for x in column]
+
+
+def as_steps(keys: np.ndarray) -> bytes:
+    """Ascending keys by their differences."""
+    return as_planes(np.diff(keys, prepend=U(0)))
+
+
+def from_steps(column: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
+    return [np.cumsum(steps, dtype=U) for steps in from_planes(column)]
+
+
+def by_segment(keys: np.ndarray, segments: int) -> Iterator[tuple[int, slice]]:
+    """Each segment that ascending keys fall into, and where its keys lie."""
+    number = segment_of(keys, segments)
+    edges = np.flatnonzero(np.concatenate([[True], number[1:] != number[:-1], [True]]))
+    return ((int(number[low]), slice(low, high)) for low, high in zip(edges[:-1], edges[1:]))
+
+
 class LevelFilter:
     """Segments of the filter, laid end to end."""
 
@@ -111,6 +144,9 @@ class LevelFilter:
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Level of each key, 0 if it was never entered; a few are found above their true level."""
         keys, back = np.unique(keys, return_inverse=True)
+        return self.levels_of_distinct(keys)[back]
+
+    def levels_of_distinct(self, keys: np.ndarray) -> np.ndarray:
         found = np.zeros(len(keys), np.int64)
         segment = segment_of(keys, self.segments)
         size, start = self.sizes[segment], self.starts[segment]
@@ -121,33 +157,32 @@ class LevelFilter:
             if not len(left):
                 break
             found[left] = level
-        return found[back]
+        return found
 
 
 def build_segments(segments: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
-    """(segment, words, how many keys and occurrences each level has, words first) for the segments of these keys."""
+    """(segment, words, how many keys and occurrences each level has, words first, keys and counts of words) for the segments of these keys."""
     keys, at = np.unique(keys, return_inverse=True)
     counts = np.bincount(at, counts, len(keys)).astype(np.int64)
     levels = np.searchsorted(LEVELS, counts, side="right")
-    number = segment_of(keys, segments)
-    edges = np.flatnonzero(np.concatenate([[True], number[1:] != number[:-1], [True]]))
-    for low, high in zip(edges[:-1], edges[1:]):
-        own, level = keys[low:high], levels[low:high]
+    for segment, part in by_segment(keys, segments):
+        own, level, times = keys[part], levels[part], counts[part]
         words = np.zeros(int(level.sum()) * BITS_PER_ENTRY // 64 + 1, U)
         for q in range(1, int(level.max()) + 1):
             where, bits = entries(own[level >= q], q, len(words))
             np.bitwise_or.at(words, where, bits)
         kind = (own & U(1)).astype(np.int64) * (len(LEVELS) + 1) + level
         width = 2 * (len(LEVELS) + 1)
-        yield int(number[low]), words, np.bincount(kind, minlength=width), np.bincount(kind, counts[low:high], width)
+        single = own & U(1) == 0
+        yield segment, words, np.bincount(kind, minlength=width), np.bincount(kind, times, width), own[single], times[single]
 
 
 @dataclass
 class WordPairModel:
     """What a corpus was found to hold.
 
-    ``vocabulary`` has (word, n), ``filter`` (segment, words) and both lie in the shared
-    folder; ``frequent`` has the counts of the most frequent words, ``values`` the
+    ``vocabulary`` has (word, n), ``filter`` (segment, words, and the keys and counts of its single
+    words) and both lie in the shared folder; ``frequent`` has the counts of the most frequent words, ``values`` the
     mean count of each level, for words and for pairs.
     """
 
@@ -198,42 +233,41 @@ def learn_word_pairs(docs: DataFrame, text: str = "text") -> WordPairModel:
 
         def out():
             keys, counts = np.unique(np.concatenate(held), return_counts=True)
-            part = segment_of(keys, segments).astype(np.int32)
-            table = pa.RecordBatch.from_arrays([pa.array(part), pa.array(keys.view(np.int64)), pa.array(counts)],
-                                               ["segment", "key", "n"])
-            for at in range(0, len(table), 1 << 17):
-                yield table.slice(at, 1 << 17)
+            found = [(segment, as_steps(keys[part]), as_planes(counts[part])) for segment, part in by_segment(keys, segments)]
+            return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*found), (pa.int32(), pa.binary(), pa.binary()))],
+                                              ["segment", "keys", "counts"])
         for batch in batches:
             for text in as_bytes(batch.column(0)):
                 words = hashes.of([START, *tokens(text)])
                 held += [word_keys(words), pair_keys(words[:-1], words[1:])]
                 n += 2 * len(words)
                 if n >= KEYS_AT_ONCE:
-                    yield from out()
+                    yield out()
                     held, n = [], 0
         if held:
-            yield from out()
+            yield out()
 
     def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
         if held:
             table = pa.Table.from_batches(held)
-            for segment, words, keys, occurrences in build_segments(
-                    segments, table.column("key").to_numpy().view(U), table.column("n").to_numpy()):
+            for segment, words, n_keys, n_occurrences, keys, counts in build_segments(
+                    segments, np.concatenate(from_steps(table.column("keys"))), np.concatenate(from_planes(table.column("counts")))):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([segment], pa.int32()), pa.array([words.tobytes()], pa.binary()),
-                     pa.array([keys.tolist()], pa.list_(pa.int64())), pa.array([occurrences.tolist()], pa.list_(pa.float64()))],
-                    ["segment", "words", "n_keys", "n_occurrences"])
+                     pa.array([n_keys.tolist()], pa.list_(pa.int64())), pa.array([n_occurrences.tolist()], pa.list_(pa.float64())),
+                     pa.array([as_steps(keys)], pa.binary()), pa.array([as_planes(counts)], pa.binary())],
+                    ["segment", "words", "n_keys", "n_occurrences", "keys", "counts"])
 
-    table = staged(rows.mapInArrow(keyed, "segment int, key long, n long").repartition(segments, "segment")
-                   .mapInArrow(built, "segment int, words binary, n_keys array<long>, n_occurrences array<double>"),
-                   "level-filter")
+    table = staged(rows.mapInArrow(keyed, "segment int, keys binary, counts binary").repartition(segments, "segment")
+                   .mapInArrow(built, "segment int, words binary, n_keys array<long>, n_occurrences array<double>, "
+                                      "keys binary, counts binary"), "level-filter")
     means = (table.select(F.posexplode(F.arrays_zip("n_keys", "n_occurrences"))).groupBy("pos")
              .agg((F.sum("col.n_occurrences") / F.greatest(F.sum("col.n_keys"), F.lit(1))).alias("mean")))
     values = np.zeros(2 * (len(LEVELS) + 1))
     for r in means.collect():  # one row for each level
         values[r.pos] = r.mean
-    return WordPairModel(vocabulary, table.select("segment", "words"), segments, frequent, values.reshape(2, -1),
+    return WordPairModel(vocabulary, table.select("segment", "words", "keys", "counts"), segments, frequent, values.reshape(2, -1),
                          size.tokens, size.words)
 
 
@@ -251,6 +285,13 @@ def text_keys(hashes: WordHashes, texts: list[list[bytes]]) -> tuple[np.ndarray,
     return word_keys(hashed), pair_keys(hashed[:-1], hashed[1:]), starts
 
 
+def token_sums(model: WordPairModel, single: np.ndarray, pair: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Log probability of each text, from the levels of what ``text_keys`` gives."""
+    each = log10_probability(model, single[1:], single[:-1], pair)
+    each[starts[1:-1] - 1] = 0  # a start mark behind the end of the text before
+    return np.add.reduceat(each, starts[:-1])
+
+
 def blocks(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
     """Texts by the few megabytes; a longer one comes alone."""
     held, size = [], 0
@@ -277,21 +318,21 @@ def score_texts(docs: DataFrame, model: WordPairModel, text: str = "text", id_co
     total = float(model.n_tokens + 0.5 * (model.n_distinct + 1))
     rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), text_column(docs, text))
     id_kind = dict(rows.dtypes)["doc_id"]
+    numbers = WordPairModel(None, None, model.segments, {}, model.values, model.n_tokens, model.n_distinct)
     size = model.filter.agg(F.sum(F.octet_length("words"))).first()[0] or 0
-    whole = None
-    if size <= filter_bytes:
-        parts = model.filter.toArrow()
-        words = [np.frombuffer(w.as_buffer(), U) for w in parts.column("words")]
-        whole = (model.segments, parts.column("segment").to_numpy(), np.array([len(w) for w in words], np.int64),
-                 np.concatenate([*words, np.zeros(0, U)]))
+    if size > filter_bytes:
+        return scores_by_exchange(rows, model.filter, numbers)
+    parts = model.filter.select("segment", "words").toArrow()
+    words = [np.frombuffer(w.as_buffer(), U) for w in parts.column("words")]
+    whole = (model.segments, parts.column("segment").to_numpy(), np.array([len(w) for w in words], np.int64),
+             np.concatenate([*words, np.zeros(0, U)]))
     shared = spark.sparkContext.broadcast((model.frequent, whole))
-    numbers = WordPairModel(None, None, model.segments, {}, model.values, model.n_tokens, model.n_distinct)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         frequent, parts = shared.value
-        levels_of = parts and LevelFilter(*parts)
+        levels_of = LevelFilter(*parts)
         hashes, row = WordHashes(), TaskContext.get().partitionId() << 40
         for batch in batches:
             done = 0
@@ -300,14 +341,7 @@ def score_texts(docs: DataFrame, model: WordPairModel, text: str = "text", id_co
                 done += len(texts)
                 texts = [tokens(text) for text in texts]
                 singles, pairs, starts = text_keys(hashes, texts)
-                scores, keys = [None] * len(texts), [None] * len(texts)
-                if levels_of:
-                    single, pair = levels_of.levels(singles), levels_of.levels(pairs)
-                    each = log10_probability(numbers, single[1:], single[:-1], pair)
-                    each[starts[1:-1] - 1] = 0  # a start mark behind the end of the text before
-                    scores = np.add.reduceat(each, starts[:-1])
-                else:
-                    keys = [np.concatenate([singles[a:b], pairs[a:b - 1]]).view(np.int64) for a, b in zip(starts, starts[1:])]
+                scores = token_sums(numbers, levels_of.levels(singles), levels_of.levels(pairs), starts)
                 known, base, rare, rare_times, ends = [], [], [], [], [0]
                 for words in texts:
                     counts = Counter(words)
@@ -322,14 +356,12 @@ def score_texts(docs: DataFrame, model: WordPairModel, text: str = "text", id_co
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(np.arange(row, row + len(texts))), pa.array([len(words) for words in texts], pa.int64()),
                      pa.array(known, pa.int64()), pa.array(base, pa.float64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), others),
-                     pa.array(scores, pa.float64()), pa.array(keys, pa.list_(pa.int64()))],
-                    ["doc_id", "row", "n_tokens", "known", "base", "rare", "score", "keys"])
+                     pa.array(scores, pa.float64())],
+                    ["doc_id", "row", "n_tokens", "known", "base", "rare", "score"])
                 row += len(texts)
 
     first = staged(rows.mapInArrow(scored, f"doc_id {id_kind}, row long, n_tokens long, known long, base double, "
-                                           "rare array<struct<word:binary,times:long>>, score double, keys array<long>"), "scored")
-    if whole is None:
-        first = first.drop("score").join(scores_by_exchange(first, model, numbers), "row")
+                                           "rare array<struct<word:binary,times:long>>, score double"), "scored")
     # Words outside the frequent ones: their counts come from the vocabulary, by a join.
     count = F.coalesce("n", F.lit(0))
     rest = (first.select("row", F.inline("rare")).join(model.vocabulary, "word", "left").groupBy("row")
@@ -340,45 +372,68 @@ def score_texts(docs: DataFrame, model: WordPairModel, text: str = "text", id_co
         (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"), "score")
 
 
-def scores_by_exchange(texts: DataFrame, model: WordPairModel, numbers: WordPairModel) -> DataFrame:
-    """(row, score) from the ``keys`` of each text, each key answered by the one segment that may hold it."""
-    segments = model.segments
-    upper = F.shiftrightunsigned("key", 32)
-    number = F.shiftright(upper * F.lit(segments), 32).cast("int")
-    keys = texts.select("row", F.posexplode("keys").alias("pos", "key"))
-    asked = keys.select("key").distinct().select(number.alias("segment"), "key", F.lit(None).cast("binary").alias("words"))
-    both = asked.unionAll(model.filter.select("segment", F.lit(None).cast("long").alias("key"), "words"))
+def scores_by_exchange(rows: DataFrame, filter: DataFrame, numbers: WordPairModel) -> DataFrame:
+    """As ``score_texts``, for (doc_id, text), with each key answered by the one segment that may hold it.
+
+    Texts are dealt into chunks by their hash.  A chunk asks for each of its keys once, in
+    ascending order, so the answers are a byte for each key and, for words, their exact count.
+    """
+    segments, total = numbers.segments, float(numbers.n_tokens + 0.5 * (numbers.n_distinct + 1))
+    chunks = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CHUNK_BYTES + 1
+    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks))).repartition(chunks, "chunk")
+    hashes = WordHashes()
+
+    def asked(texts: pa.Table) -> pa.Table:
+        singles, pairs, _ = text_keys(hashes, [tokens(text) for text in as_bytes(texts.column("text"))])
+        keys = distinct(np.concatenate([singles, pairs]))
+        found = [(segment, as_steps(keys[part])) for segment, part in by_segment(keys, segments)]
+        return pa.table({"segment": pa.array([f[0] for f in found], pa.int32()), "chunk": pa.repeat(texts.column("chunk")[0], len(found)),
+                         "keys": pa.array([f[1] for f in found], pa.binary())})
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = None
+        part, words, counts = None, np.zeros(0, U), np.zeros(0, U)
         for batch in batches:  # each segment comes before the keys that it answers for
-            segment, key = batch.column(0).to_numpy(), batch.column(1)
-            heads = np.flatnonzero(key.is_null().to_numpy(zero_copy_only=False))
-            cuts = np.unique([0, *heads, len(batch)])
-            for low, high in zip(cuts[:-1], cuts[1:]):
-                if low in heads:
-                    words = np.frombuffer(batch.column(2)[int(low)].as_buffer(), U)
-                    part = LevelFilter(segments, segment[low:low + 1], np.array([len(words)]), words)
-                    low += 1
-                asked = key.slice(low, high - low).to_numpy(zero_copy_only=False).astype(np.int64)
-                levels = part.levels(asked.view(U)) if part else np.zeros(len(asked), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(asked), pa.array(levels)], ["key", "level"])
-
-    answers = (both.repartition(segments, "segment").sortWithinPartitions("segment", F.asc_nulls_first("key"))
-               .mapInArrow(answered, "key long, level long"))
-    levels = (keys.join(answers, "key").groupBy("row")
-              .agg(F.transform(F.sort_array(F.collect_list(F.struct("pos", "level"))), lambda x: x["level"]).alias("levels")))
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = []
-            for held in batch.column(1):
-                found = held.values.to_numpy()
-                single, pair = np.split(found, [(len(found) + 1) // 2])
-                scores.append(float(log10_probability(numbers, single[1:], single[:-1], pair).sum()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["row", "score"])
-
-    return levels.mapInArrow(summed, "row long, score double")
+            out = []
+            for i, keys in enumerate(from_steps(batch.column("keys"))):
+                segment, chunk = batch.column("segment")[i].as_py(), batch.column("chunk")[i].as_py()
+                if chunk is None:
+                    bits = np.frombuffer(batch.column("words")[i].as_buffer(), U)
+                    part = LevelFilter(segments, np.array([segment]), np.array([len(bits)]), bits)
+                    words, counts = np.append(keys, ~U(0)), np.append(*from_planes(batch.column("counts").slice(i, 1)), U(0))
+                    continue
+                levels = part.levels_of_distinct(keys) if part else np.zeros(len(keys), np.int64)
+                single = keys[keys & U(1) == 0]
+                at = np.searchsorted(words[:-1], single)
+                times = np.where(words[at] == single, counts[at], U(0)) if part else np.zeros(len(single), U)
+                out.append((chunk, segment, levels.astype(np.uint8).tobytes(), as_planes(times)))
+            if out:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, kind) for c, kind in zip(zip(*out), (pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
+                    ["chunk", "segment", "levels", "counts"])
+
+    def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("segment")
+        levels = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in answers.column("levels")])
+        singles, pairs, starts = text_keys(hashes, [tokens(text) for text in as_bytes(texts.column("text"))])
+        keys, at = np.unique(np.concatenate([singles, pairs]), return_inverse=True)
+        counts = np.zeros(len(keys))
+        counts[keys & U(1) == 0] = np.concatenate(from_planes(answers.column("counts")))
+        single, pair = np.split(at, [len(singles)])
+        times = counts[single]
+        base, known = np.log10((times + 0.5) / total), times > 0
+        base[starts[:-1]], known[starts[:-1]] = 0, False  # start marks are no tokens
+        return pa.table({
+            "doc_id": texts.column("doc_id"), "n_tokens": np.diff(starts) - 1, "n_known": np.add.reduceat(known.astype(np.int64), starts[:-1]),
+            "base_score": np.add.reduceat(base, starts[:-1]), "score": token_sums(numbers, levels[single], levels[pair], starts)})
+
+    none = F.lit(None)
+    requests = dealt.groupBy("chunk").applyInArrow(asked, "segment int, chunk long, keys binary").select(
+        "segment", "chunk", "keys", none.cast("binary").alias("words"), none.cast("binary").alias("counts"))
+    held = filter.select("segment", none.cast("long").alias("chunk"), "keys", "words", "counts")
+    answers = (held.unionAll(requests).repartition(segments, "segment").sortWithinPartitions("segment", F.asc_nulls_first("chunk"))
+               .mapInArrow(answered, "chunk long, segment int, levels binary, counts binary").repartition(chunks, "chunk"))
+    return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        scored, f"doc_id {dict(rows.dtypes)['doc_id']}, n_tokens long, n_known long, base_score double, score double")
 
 
 def held_out(id_col: str = "doc_id") -> Column:

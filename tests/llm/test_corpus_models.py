@@ -83,6 +83,23 @@ def test_filter_keeps_levels():
     assert (found >= true).all() and (found == true).mean() > 0.95
 
 
+def test_keys_travel_in_few_bytes():
+    import zlib
+
+    rng = np.random.default_rng(4)
+    keys = lm_scoring.distinct(np.repeat(rng.integers(0, 1 << 63, 200_000, dtype=np.uint64), 2))
+    blocks = [lm_scoring.as_steps(keys[part]) for _, part in lm_scoring.by_segment(keys, 5)]
+    assert np.array_equal(np.concatenate(lm_scoring.from_steps(lm_scoring.pa.array(blocks))), keys)
+    assert sum(len(zlib.compress(block, 1)) for block in blocks) < 6.5 * len(keys)
+
+
+def test_both_ways_give_the_same_probabilities(docs):
+    model = lm_scoring.learn_word_pairs(docs)
+    one, other = (by_row(lm_scoring.score_texts(docs, model, filter_bytes=size).collect(),
+                         lambda r: (r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6))) for size in (1 << 30, 0))
+    assert one == other
+
+
 def test_probabilities_of_nothing(docs, none):
     model = lm_scoring.learn_word_pairs(none)
     assert {r.base_score for r in lm_scoring.score_texts(docs, model).collect()} == {0.0}
