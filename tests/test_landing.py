@@ -200,3 +200,23 @@ def test_folder_of_raw_files(spark, tmp_dir):
 def test_stored_nan_is_not_missing():
     [(_, _, headers, rows)] = decode_tables("parquet", parquet_bytes({"x": pa.array([1.5, float("nan"), None])}))
     assert (headers, dict(rows)) == (["x"], {0: ["1.5"], 1: ["NaN"], 2: [None]})
+
+
+def test_files_too_large_for_a_column_are_read_where_they_lie(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(lf, "LARGEST_CONTENT", 1000, raising=False)
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    files = {"large.csv": b'a,b\n' + b'1,"two\nlines"\n' * 500, "small.csv": b"a\n1\n", "_hidden é.csv": b"a\n" + b"7\n" * 900,
+             "large.parquet": parquet_bytes({"n": list(range(900))}), "large.xlsx": b"not a workbook" * 100}
+    for name, content in files.items():
+        with open(f"{tmp_dir}/{name}", "wb") as f:
+            f.write(content)
+    spark.conf.set(limit, "1000")
+    try:
+        landing = lf.folder_listing(spark, tmp_dir)
+        rows = lf.decode(landing)
+        got = {os.path.basename(r.path): r["count"] for r in rows.where("row_idx >= 0").join(landing.select("file_id", "path"), "file_id")
+               .groupBy("path").count().collect()}
+        assert got == {"large.csv": 500, "small.csv": 1, "_hidden é.csv": 900, "large.parquet": 900}
+        assert [os.path.basename(r.path) for r in lf.unreadable(rows, landing).collect()] == ["large.xlsx"]
+    finally:
+        spark.conf.unset(limit)
