@@ -122,6 +122,23 @@ def test_merge_rewrites_only_touched_parts_and_leaves_no_old_ones(spark, tmp_dir
     assert {r["k"]: r["v"] for r in table.read().collect()} == {k: 5 if k == 7 else 1 for k in range(100)}
 
 
+def test_small_batch_moves_only_the_rows_it_meets(spark, tmp_dir):
+    table = MergedTable(spark, f"{tmp_dir}/t", by="k", parts=4, many_rows=50)
+    met = []
+
+    def rule(old, new):
+        met.append(0 if old is None else old.count())
+        return newest(old, new)
+
+    table.merge(spark.range(100).selectExpr("nullif(id, 0) k", "1 v"), rule)
+    batch = spark.createDataFrame([(7, 5), (None, 3), (200, 2)], "k long, v int")
+    table.merge(batch, rule)
+    table.merge(batch, rule)
+    assert met == [0, 2, 3]
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(
+        [(None, 3), (7, 5), (200, 2), *((k, 1) for k in range(1, 100) if k != 7)], key=str)
+
+
 def test_interrupted_merge_is_finished_by_the_next(spark, tmp_dir):
     import shutil
     from glob import glob
