@@ -22,17 +22,31 @@ def funnel_levels(agent_month: DataFrame) -> DataFrame:
     """Totals of the network, each zone and each department, over all time and by month, in one pass.
 
     A null zone, department or month is a group of its own; which columns are summed over is told by
-    ``area_level`` and ``by_month``.
+    ``area_level`` and ``by_month``.  Agents are counted by marking the first of an agent's rows in each
+    group, so the totals are plain sums and no task holds the agents of every group.
     """
-    areas = [[], ["zone"], ["zone", "department"]]
-    sets = [[F.col(c) for c in [*area, *month]] for area in areas for month in ([], ["ym"])]
-    totals = agent_month.groupingSets(sets, "zone", "department", "ym").agg(
+    areas = {"network": [], "zone": ["zone"], "department": ["zone", "department"]}
+    sets = {(level, by_month): [*(["ym"] if by_month else []), *area] for level, area in areas.items() for by_month in (False, True)}
+    own = Window.partitionBy("agent_id")
+    orders = {False: own.orderBy("zone", "department"), True: own.orderBy("ym", "zone", "department")}
+
+    def first(by_month: bool, group: list[str]):
+        here = F.struct(F.lit(0), *group)
+        return F.when(F.col("agent_id").isNotNull() & ~here.eqNullSafe(F.lag(here).over(orders[by_month])), 1).otherwise(0)
+
+    def marked(level: str, by_month: bool) -> str:
+        return f"first_in_{level}" + "_month" * by_month
+
+    marks = agent_month.select("zone", "department", "ym", "compromises", "deeds", "fees_ht",
+                               *[first(by_month, group).alias(marked(level, by_month)) for (level, by_month), group in sets.items()])
+    totals = marks.groupingSets([[F.col(c) for c in group] for group in sets.values()], "zone", "department", "ym").agg(
         F.grouping("zone").alias("all_zones"), F.grouping("department").alias("all_departments"), F.grouping("ym").alias("all_months"),
-        F.count(F.lit(1)).alias("n"), F.countDistinct("agent_id").alias("agents"),
+        F.count(F.lit(1)).alias("n"), *[F.sum(marked(*key)).alias(marked(*key)) for key in sets],
         *[F.sum(c).cast(kind).alias(c) for c, kind in (("compromises", "bigint"), ("deeds", "bigint"), ("fees_ht", MONEY))])
     level = F.when(F.col("all_departments") == 0, "department").when(F.col("all_zones") == 0, "zone").otherwise("network")
-    return totals.where("n > 0").select(level.alias("area_level"), (F.col("all_months") == 0).alias("by_month"), "zone", "department", "ym",
-                                        "agents", "compromises", "deeds", "fees_ht")
+    named = totals.where("n > 0").withColumns({"area_level": level, "by_month": F.col("all_months") == 0})
+    agents = F.coalesce(*[F.when((F.col("area_level") == key[0]) & (F.col("by_month") == key[1]), F.col(marked(*key))) for key in sets])
+    return named.select("area_level", "by_month", "zone", "department", "ym", agents.alias("agents"), "compromises", "deeds", "fees_ht")
 
 
 def fee_forecast(agent_month: DataFrame, last_month: str, months_ahead: int = 12, least_history: int = 24) -> DataFrame:

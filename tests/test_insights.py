@@ -138,3 +138,19 @@ def test_deals_in_all_files(spark):
     got = insights.deal_lines_of_files(lf.decode(landing), landing).collect()
     assert sorted((r.path, r.agent_id or "", r.signed_at or "", r.honoraires_ht or "") for r in got) == [
         ("a.csv", "A1", "2024-01-05", "10"), ("a.csv", "A2", "2024-01-06", ""), ("b/a.csv", "", "", ""), ("b/a.csv", "", "2024-01-07", "")]
+
+
+def test_level_totals_do_not_hold_agents_by_group(spark):
+    from courtier.operators import areas
+
+    # An agent with two departments, one without an id, and missing places and months.
+    rows = [("a", "1", "N", "2024-01"), ("a", "1", "N", "2024-02"), ("a", "2", "N", "2024-01"), ("b", "2", "N", None), ("b", None, None, "2024-01"),
+            (None, "1", "N", "2024-01")]
+    months = spark.createDataFrame([(*r, 1, 0, 1) for r in rows], "agent_id string, department string, zone string, ym string, compromises long, deeds long, fees_ht int")
+    levels = areas.funnel_levels(months)
+    got = {tuple(r)[:6] for r in levels.collect()}
+    assert {("network", False, None, None, None, 2), ("network", True, None, None, "2024-01", 2), ("network", True, None, None, None, 1),
+            ("zone", False, "N", None, None, 2), ("zone", True, "N", None, "2024-01", 1), ("department", False, "N", "2", None, 2),
+            ("department", False, None, None, None, 1), ("department", True, "N", "1", "2024-01", 1)} <= got
+    plan = levels._jdf.queryExecution().optimizedPlan().toString()
+    assert "agent_id" not in plan[:plan.index("Expand")]
